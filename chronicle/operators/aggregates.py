@@ -128,16 +128,15 @@ def level_means(
     grouped at a level are NULL and the label tells them from NULL keys.
     """
     sets = [[F.col(k) for k in ks] for ks in levels.values()]
-    gid = F.grouping_id(*all_keys)
     label: Column | None = None
     for name, ks in levels.items():
         bits = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in ks)
-        cond = gid == bits
+        cond = F.col("_gid") == bits
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
     agg = df.groupingSets(sets, *all_keys).agg(
         F.count(value).alias(records_name),
         round_half_up(F.avg(value), digits).alias(mean_name),
-        gid.alias("_gid"),
+        F.grouping_id(*all_keys).alias("_gid"),
     )
     return agg.withColumn(level_name, label).drop("_gid")
 

@@ -7,16 +7,42 @@ lazy DataFrame (or, for publishing jobs, the table of what was published).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chronicle.plans import disparities, overview, risk, trends
-from chronicle.sources import analysis_frame
+from chronicle.plans import analytics, checks, disparities, gold, overview, revisions, risk, trends
+from chronicle.schema import CATALOG_SCHEMA
+from chronicle.session import shared_dir
+from chronicle.sinks import publish_partitioned, publish_table, read_published
+from chronicle.sources import (
+    analysis_frame,
+    read_catalog,
+    read_locations,
+    read_observations,
+    read_updates,
+)
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis_frame(spark, data_dir)
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_observations(spark, data_dir)
+
+
+def output_folder(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """Publishing folder for ``data_dir`` under the cluster's shared directory.
+
+    The folder is fixed per input folder, so a rerun on the same input
+    replaces the earlier run's tables.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/chronicle/{purpose}/{tag}"
+
+
 # ------------------------------------------------------------------ overview
 def location_topic_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.location_topic_avg(_obs(spark, data_dir))
@@ -159,3 +185,167 @@ def quality_risk_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_key_coverage(_obs(spark, data_dir))
+
+
+# -------------------------------------------------------------- raw checks
+def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.raw_ingest(_raw(spark, data_dir))
+
+
+def raw_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.raw_validation_summary(_raw(spark, data_dir))
+
+
+def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes clean and quarantined rows separately; returns the quarantined rows read back."""
+    folder = output_folder(spark, "quarantine", data_dir)
+    clean, bad = checks.raw_quarantine(_raw(spark, data_dir))
+    publish_table(clean, folder, "clean_observations")
+    publish_table(bad, folder, "quarantined_observations")
+    return read_published(spark, folder, "quarantined_observations")
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.duplicate_key_report(_raw(spark, data_dir))
+
+
+def observation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the deduplicated observation table and returns it read back."""
+    folder = output_folder(spark, "dedup", data_dir)
+    publish_table(checks.observation_dedup(_raw(spark, data_dir)), folder, "observation_dedup")
+    return read_published(spark, folder, "observation_dedup")
+
+
+def location_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.location_name_conflicts(_raw(spark, data_dir))
+
+
+def suppression_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.suppression_rate(_raw(spark, data_dir))
+
+
+def confidence_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.confidence_interval_check(_raw(spark, data_dir))
+
+
+def location_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.location_reference_check(_raw(spark, data_dir), read_locations(spark, data_dir))
+
+
+def catalog_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.catalog_reference_check(_raw(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def topic_question_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.topic_question_profile(_raw(spark, data_dir))
+
+
+def gold_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.gold_count_reconciliation(_raw(spark, data_dir))
+
+
+# ----------------------------------------------------------------- analytics
+def top_states_by_topic_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_states_by_topic_year(_obs(spark, data_dir))
+
+
+def state_rank_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.state_rank_change(_obs(spark, data_dir))
+
+
+def national_vs_state_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.national_vs_state_gap(_obs(spark, data_dir))
+
+
+def increase_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.increase_streaks(_obs(spark, data_dir))
+
+
+def prevalence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.prevalence_rollup(_obs(spark, data_dir))
+
+
+def approx_state_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_state_count(_obs(spark, data_dir))
+
+
+def approx_median_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_median_prevalence(_obs(spark, data_dir))
+
+
+def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_locations(_obs(spark, data_dir))
+
+
+def exact_median_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.exact_median_prevalence(_obs(spark, data_dir))
+
+
+def prevalence_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.prevalence_trend_forecast(_obs(spark, data_dir))
+
+
+def state_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.state_profile_clusters(_obs(spark, data_dir))
+
+
+def rolling_three_year_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rolling_three_year_avg(_obs(spark, data_dir))
+
+
+def series_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.series_year_gaps(_obs(spark, data_dir))
+
+
+# ----------------------------------------------------------------- revisions
+def updates_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.updates_upsert_merge(_raw(spark, data_dir), read_updates(spark, data_dir))
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.revision_history(_raw(spark, data_dir), read_updates(spark, data_dir))
+
+
+def updates_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.updates_late_arrivals(read_updates(spark, data_dir))
+
+
+def updates_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.updates_ingest_monitor(read_updates(spark, data_dir))
+
+
+# ---------------------------------------------------------------- publishing
+def table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the indicator catalog as one named output and reads it back."""
+    folder = output_folder(spark, "published", data_dir)
+    publish_table(read_catalog(spark, data_dir), folder, "indicator_catalog")
+    return read_published(spark, folder, "indicator_catalog", CATALOG_SCHEMA)
+
+
+def fact_partitioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the observation fact by (Year, Topic) folders; returns rows per folder read back."""
+    folder = output_folder(spark, "partitioned", data_dir)
+    fact = overview.fact_chronic_disease(_obs(spark, data_dir))
+    publish_partitioned(fact, folder, "fact_chronic_disease", ["Year", "Topic"])
+    back = read_published(spark, folder, "fact_chronic_disease", fact.schema)
+    return back.groupBy("Year", "Topic").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def gold_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.gold_publish_run(spark, data_dir, output_folder(spark, "gold", data_dir))
+
+
+def overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.overview_job(spark, data_dir, output_folder(spark, "gold", data_dir))
+
+
+def trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.trends_job(spark, data_dir, output_folder(spark, "gold", data_dir))
+
+
+def disparities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.disparities_job(spark, data_dir, output_folder(spark, "gold", data_dir))
+
+
+def risk_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.risk_factor_job(spark, data_dir, output_folder(spark, "gold", data_dir))

@@ -1,0 +1,19 @@
+"""Sinks: staged, whole-table Parquet publishing."""
+
+from chronicle.sinks.publish import (
+    publish_partitioned,
+    publish_table,
+    publish_tables,
+    published_counts,
+    read_published,
+    table_location,
+)
+
+__all__ = [
+    "publish_partitioned",
+    "publish_table",
+    "publish_tables",
+    "published_counts",
+    "read_published",
+    "table_location",
+]
