@@ -183,21 +183,36 @@ def split_quarantine(raw: DataFrame, name: str = "reasons") -> tuple[DataFrame,
 def duplicate_keys(raw: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
     """Natural keys held by two or more rows, with distinct-row and -value counts.
 
-    Grouping treats NULL key parts as equal.  Distinct whole rows are counted
-    exactly over a struct of all columns (NULL equal to NULL); Spark plans the
-    distinct counts as a two-level aggregate, so a key's rows are never
-    gathered in one task.
+    Key parts compare NULL-equal.  Repeated keys are found first with a
+    cheap aggregate over the key columns only; just their rows (a small
+    share of the input) then go through the exact distinct counts, which
+    Spark plans as two-level aggregates, so a key's rows never gather in one
+    task.
     """
-    row = F.struct(*raw.columns)
-    return (
-        raw.groupBy(*key)
-        .agg(
-            F.count(F.lit(1)).alias("Rows"),
-            F.count_distinct(row).alias("DistinctRows"),
-            F.count_distinct(value).alias("DistinctValues"),
-        )
-        .where(F.col("Rows") >= 2)
+    key = list(key)
+    repeated = raw.groupBy(*key).agg(F.count(F.lit(1)).alias("Rows")).where(F.col("Rows") >= 2)
+    r = raw.alias("r")
+    k = repeated.alias("k")
+    cond = None
+    for c in key:
+        term = F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}"))
+        cond = term if cond is None else cond & term
+    rows = r.join(k, cond, "left_semi")
+    counts = rows.groupBy(*key).agg(
+        F.count_distinct(F.struct(*raw.columns)).alias("DistinctRows"),
+        F.count_distinct(value).alias("DistinctValues"),
     )
+    return repeated.alias("k").join(counts.alias("c"), _null_safe(key, "k", "c"), "inner").select(
+        *[F.col(f"k.{c}") for c in key], "Rows", "DistinctRows", "DistinctValues"
+    )
+
+
+def _null_safe(key: Sequence[str], a: str, b: str) -> Column:
+    cond = None
+    for c in key:
+        term = F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
+        cond = term if cond is None else cond & term
+    return cond
 
 
 def deduplicate_keys(raw: DataFrame, key: Sequence[str], value: Column) -> DataFrame:

@@ -19,6 +19,7 @@ from chronicle.operators.quality import (
     share_of_rows,
     split_quarantine,
     validation_summary,
+    with_reasons,
 )
 from chronicle.operators.reference import catalog_issues, location_issues
 from chronicle.plans import overview, risk, trends
@@ -57,6 +58,23 @@ def raw_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad.select(*QUARANTINE_COLUMNS, "reasons")
 
 
+def validated_observations(raw: DataFrame) -> DataFrame:
+    """Every raw row with its ``reasons`` list and a ``quarantined`` flag.
+
+    Publishing this one frame partitioned by ``quarantined`` writes clean and
+    quarantined rows to separate folders in a single scan and write.
+    """
+    return with_reasons(raw).withColumn("quarantined", F.size("reasons") > 0)
+
+
+def quarantined_rows(validated: DataFrame) -> DataFrame:
+    return validated.where(F.col("quarantined")).select(*QUARANTINE_COLUMNS, "reasons")
+
+
+def clean_rows(validated: DataFrame) -> DataFrame:
+    return validated.where(~F.col("quarantined")).drop("reasons", "quarantined")
+
+
 def duplicate_key_report(raw: DataFrame) -> DataFrame:
     return duplicate_keys(raw, NATURAL_KEY, _value()).select(
         *NATURAL_KEY, "Rows", "DistinctRows", "DistinctValues"

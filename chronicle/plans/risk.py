@@ -72,20 +72,13 @@ def kept_moments(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE) -> DataFr
 def fact_risk_condition_pairs(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE) -> DataFrame:
     """Pairs of groups with enough support, each with its group's pair count.
 
-    The support of every group comes from the summaries, and both sides are
-    reduced to kept groups by semi joins before the pairs are formed, so no
-    pair of a dropped group is ever built or shuffled.
+    The support of every (state, risk topic, condition topic) group comes
+    from the per-key summaries, with no pair built; it holds one row per
+    group, so once its size is known at run time AQE broadcasts it into the
+    final join instead of shuffling the pairs a second time.
     """
     support = kept_groups(pair_moments(obs), min_pairs)
-    risk = risk_rows(obs).join(
-        support.select("LocationAbbr", "RiskTopic").distinct(), ["LocationAbbr", "RiskTopic"], "left_semi"
-    )
-    cond = condition_rows(obs).join(
-        support.select("LocationAbbr", "ConditionTopic").distinct(),
-        ["LocationAbbr", "ConditionTopic"],
-        "left_semi",
-    )
-    pairs = paired_rows(risk, cond, PAIR_KEY, RISK_COLS, CONDITION_COLS)
+    pairs = risk_condition_join(obs)
     return pairs.join(support, SUPPORT_GROUP, "inner").select(
         *PAIR_KEY, *RISK_COLS, *CONDITION_COLS, "StatePairCount"
     )

@@ -197,12 +197,12 @@ def raw_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes clean and quarantined rows separately; returns the quarantined rows read back."""
+    """Writes clean and quarantined rows to separate folders; returns the quarantined rows read back."""
     folder = output_folder(spark, "quarantine", data_dir)
-    clean, bad = checks.raw_quarantine(_raw(spark, data_dir))
-    publish_table(clean, folder, "clean_observations")
-    publish_table(bad, folder, "quarantined_observations")
-    return read_published(spark, folder, "quarantined_observations")
+    validated = checks.validated_observations(_raw(spark, data_dir))
+    publish_table(validated, folder, "validated_observations", partition_by=["quarantined"])
+    back = read_published(spark, folder, "validated_observations", validated.schema)
+    return checks.quarantined_rows(back)
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +85,14 @@ def publish_table(
     compression: str = "snappy",
     single_file: bool = False,
     partition_by: Sequence[str] | None = None,
+    tidy: bool = True,
 ) -> str:
     """Write ``df`` as ``<folder>/<name>.parquet``, replacing any earlier output whole.
 
     ``single_file`` coalesces to one task first; use it only for small
     tables, since the whole last stage then runs in one task.  Raises
-    ``FileNotFoundError`` when the write produced no data file.
+    ``FileNotFoundError`` when the write produced no data file.  ``tidy``
+    removes the staging folder when it is left empty.
     """
     spark = df.sparkSession
     folder = folder.rstrip("/")
@@ -99,6 +102,10 @@ def publish_table(
     staging = f"{staging_root}/{name}.parquet"
 
     out = df.coalesce(1) if single_file else df
+    if partition_by and not single_file:
+        # Cluster rows of a partition value into few files; AQE splits a
+        # skewed value over several tasks instead of one.
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -113,7 +120,8 @@ def publish_table(
         files.mkdirs(aside_dir)
         files.rename(target, f"{aside_dir}/{stamp}.parquet")
     files.rename(staging, target)
-    files.remove_if_empty(staging_root)
+    if tidy:
+        files.remove_if_empty(staging_root)
     return target
 
 
@@ -133,7 +141,8 @@ def publish_partitioned(
     """
     target = table_location(folder, name)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(*partition_by)
@@ -161,9 +170,25 @@ def published_counts(spark: SparkSession, folder: str, names: Iterable[str]) ->
     return out
 
 
-def publish_tables(tables: dict[str, DataFrame], folder: str, compression: str = "snappy") -> DataFrame:
-    """Publish every table in turn and return their read-back row counts."""
-    for name, df in tables.items():
-        publish_table(df, folder, name, compression=compression)
+def publish_tables(
+    tables: dict[str, DataFrame],
+    folder: str,
+    compression: str = "snappy",
+    parallelism: int = 4,
+) -> DataFrame:
+    """Publish the tables and return their read-back row counts.
+
+    Up to ``parallelism`` tables are written at once: each write is its own
+    Spark job, submitted from its own thread, so small tables fill the
+    cluster's idle slots instead of queueing behind large ones.  Every table
+    is still replaced whole on its own.
+    """
+    def one(item: tuple[str, DataFrame]) -> str:
+        name, df = item
+        return publish_table(df, folder, name, compression=compression, tidy=False)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(one, tables.items()))
     spark = next(iter(tables.values())).sparkSession
+    _Files(spark, folder).remove_if_empty(f"{folder.rstrip('/')}/{STAGING}")
     return published_counts(spark, folder, list(tables))
