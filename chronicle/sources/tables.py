@@ -35,7 +35,14 @@ def read_table(
     reader = spark.read.schema(schema)
     if fmt == "csv":
         # The source quotes fields holding commas; an empty field is NULL.
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # Text keeps its spaces (they are part of the source's spellings).
+        return (
+            reader.option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     return reader.format(fmt).load(path)
 
 

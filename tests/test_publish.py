@@ -83,3 +83,28 @@ def test_partitioned_publish_replaces_only_present_partitions(spark, scratch):
     back = read_published(spark, scratch, "fact", old.schema)
     got = {tuple(r) for r in back.groupBy("Year", "Topic").count().collect()}
     assert got == {(2020, "A", 2), (2021, "B", 1), (None, None, 1)}
+
+
+def test_csv_delivery_reads_like_parquet(spark, sf0001, scratch):
+    """The source's CSV delivery, read with the declared schema, ingests to the same rows."""
+    from chronicle.schema import OBSERVATION_SCHEMA
+    from chronicle.sources import ingest, read_observations, read_table
+    from tests.compare import assert_same_rows
+
+    raw = read_observations(spark, sf0001)
+    csv_dir = os.path.join(scratch, "obs_csv")
+    (
+        raw.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(csv_dir)
+    )
+    back = read_table(spark, csv_dir, OBSERVATION_SCHEMA, fmt="csv")
+    a = ingest(raw).toPandas()
+    b = ingest(back).toPandas()
+    assert len(a) == len(b) == raw.count()
+    # CSV cannot tell an empty text from a missing one; compare the parsed analysis columns,
+    # where both mean "no value".
+    a = a.replace({"": None})
+    b = b.replace({"": None})
+    assert_same_rows(a, b)
