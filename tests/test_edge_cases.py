@@ -243,3 +243,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     a = runs.state_yearly_avg(spark, sf0001).toPandas()
     b = trends.state_yearly_avg(runs._obs(spark, sf0001).repartition(13, F.rand(3))).toPandas()
     assert_same_rows(a, b)
+
+
+def test_salted_pair_join_equals_plain_join(spark):
+    """A key made hot on purpose is split over buckets; the pairs stay exactly the same."""
+    from chronicle.operators.association import paired_rows
+    from tests.compare import assert_same_rows
+
+    hot_r = [row(LocationID=1, Topic="Physical Activity", Question="inactive", DataValue=float(i % 3)) for i in range(40)]
+    hot_c = [row(LocationID=1, Topic="Diabetes", DataValue=float(i % 7)) for i in range(60)]
+    cold = [row(LocationID=2, Topic="Diabetes", DataValue=1.0), row(LocationID=2, Topic="Physical Activity", Question="inactive")]
+    df = obs(spark, *hot_r, *hot_c, *cold)
+    r, c = risk.risk_rows(df), risk.condition_rows(df)
+    salted = paired_rows(r, c, risk.PAIR_KEY, risk.RISK_COLS, risk.CONDITION_COLS, hot_pairs=100, max_hot_keys=10)
+    plain = c.join(r, risk.PAIR_KEY).select(*risk.PAIR_KEY, *risk.RISK_COLS, *risk.CONDITION_COLS)
+    assert salted.count() == 40 * 60 + 1
+    assert_same_rows(salted.toPandas(), plain.toPandas())
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan
