@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronicle.functions import normalize_label, round_half_up, safe_ratio
+from chronicle.functions import normalize_label, round_half_up
 from chronicle.functions.columns import DECIMAL_TEXT
 from chronicle.operators.joins import fanout_left_join
 
@@ -169,14 +169,6 @@ def with_reasons(raw: DataFrame, name: str = "reasons") -> DataFrame:
     return raw.withColumn(name, F.filter(tags, lambda x: x.isNotNull()))
 
 
-def split_quarantine(raw: DataFrame, name: str = "reasons") -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with reasons); together exactly the input."""
-    tagged = with_reasons(raw, name)
-    bad = tagged.where(F.size(name) > 0)
-    clean = tagged.where(F.size(name) == 0).drop(name)
-    return clean, bad
-
-
 # ------------------------------------------------------------ key integrity
 
 
@@ -281,7 +273,3 @@ def label_variants(df: DataFrame, category_col: str, group_col: str) -> DataFram
         .groupBy("StratificationCategory", "Stratification")
         .agg(F.count(F.lit(1)).alias("RawVariants"), F.sum("_rows").cast("long").alias("Rows"))
     )
-
-
-def ratio_or_null(num: str, den: str) -> Column:
-    return safe_ratio(num, den)

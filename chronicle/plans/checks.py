@@ -17,7 +17,6 @@ from chronicle.operators.quality import (
     interval_check,
     name_conflicts,
     share_of_rows,
-    split_quarantine,
     validation_summary,
     with_reasons,
 )
@@ -52,12 +51,6 @@ def raw_validation_summary(raw: DataFrame) -> DataFrame:
     return validation_summary(raw)
 
 
-def raw_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows) — quarantined rows carry the raw key columns and reasons."""
-    clean, bad = split_quarantine(raw)
-    return clean, bad.select(*QUARANTINE_COLUMNS, "reasons")
-
-
 def validated_observations(raw: DataFrame) -> DataFrame:
     """Every raw row with its ``reasons`` list and a ``quarantined`` flag.
 
