@@ -22,6 +22,15 @@ from chronicle.sources import ingest, read_observations
 
 TableBuilder = Callable[[DataFrame], dict[str, DataFrame]]
 
+# Published in sort order.  Each is an aggregate bounded by states x topics x
+# years (or topic pairs), so one file per table is small and keeps the order.
+SORTED_TABLES = [
+    "fact_state_trends",
+    "fact_national_trends",
+    "data_quality_report",
+    "risk_condition_correlation",
+]
+
 JOBS: dict[str, TableBuilder] = {
     "overview": overview.tables,
     "trends": trends.tables,
@@ -77,7 +86,7 @@ def run_jobs(
         tables: dict[str, DataFrame] = {}
         for job in jobs:
             tables.update(JOBS[job](obs))
-        return publish_tables(tables, output_dir, compression=compression)
+        return publish_tables(tables, output_dir, compression=compression, single_file=SORTED_TABLES)
 
 
 def gold_publish_run(spark: SparkSession, data_dir: str, output_dir: str, **kw) -> DataFrame:

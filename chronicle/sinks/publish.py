@@ -175,17 +175,22 @@ def publish_tables(
     folder: str,
     compression: str = "snappy",
     parallelism: int = 4,
+    single_file: Iterable[str] = (),
 ) -> DataFrame:
     """Publish the tables and return their read-back row counts.
 
     Up to ``parallelism`` tables are written at once: each write is its own
     Spark job, submitted from its own thread, so small tables fill the
     cluster's idle slots instead of queueing behind large ones.  Every table
-    is still replaced whole on its own.
+    is still replaced whole on its own.  Tables named in ``single_file`` are
+    written as one file, which keeps a sorted table's order for readers; use
+    it only for tables whose size is bounded (aggregates).
     """
+    single = set(single_file)
+
     def one(item: tuple[str, DataFrame]) -> str:
         name, df = item
-        return publish_table(df, folder, name, compression=compression, tidy=False)
+        return publish_table(df, folder, name, compression=compression, single_file=name in single, tidy=False)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(one, tables.items()))

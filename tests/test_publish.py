@@ -108,3 +108,30 @@ def test_csv_delivery_reads_like_parquet(spark, sf0001, scratch):
     a = a.replace({"": None})
     b = b.replace({"": None})
     assert_same_rows(a, b)
+
+
+def test_sorted_tables_keep_their_order_when_read_back(spark, sf0001, scratch):
+    from chronicle.plans import gold
+    from chronicle.sources import read_observations
+
+    gold.run_jobs(read_observations(spark, sf0001), scratch, ["trends"]).collect()
+    state = read_published(spark, scratch, "fact_state_trends").toPandas()
+    keys = list(zip(state.LocationAbbr.fillna(""), state.Topic.fillna(""), state.YearStart.fillna(-1)))
+    assert keys == sorted(keys)
+    national = read_published(spark, scratch, "fact_national_trends").toPandas()
+    nkeys = list(zip(national.Topic.fillna(""), national.YearStart.fillna(-1)))
+    assert nkeys == sorted(nkeys)
+
+
+def test_hot_key_list_is_bounded(spark):
+    """Many equally hot keys: no more than the bound are salted."""
+    from chronicle.operators.association import hot_keys
+
+    rows = [(k, "x") for k in range(20) for _ in range(10)]
+    side = spark.createDataFrame(rows, "k long, v string")
+    hot = hot_keys(side, side, ["k"], hot_pairs=10, max_hot_keys=5)
+    # each key has 100 pairs, 1/20 of all pairs, which is not above 1/5: none is hot
+    assert hot.count() == 0
+    skewed = side.unionByName(spark.createDataFrame([(99, "y")] * 200, "k long, v string"))
+    got = hot_keys(skewed, skewed, ["k"], hot_pairs=10, max_hot_keys=5).collect()
+    assert [(r.k, r._buckets) for r in got] == [(99, 200)]
