@@ -45,7 +45,9 @@ def state_means(obs: DataFrame) -> DataFrame:
 def top_states_by_topic_year(obs: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` states by yearly mean per (topic, year); ties share a rank and are all kept."""
     ranked = rank_within(state_means(obs), ["Topic", "YearStart"], "StateMean")
-    return ranked.where(F.col("Rank") <= n).select("Topic", "YearStart", "LocationAbbr", "StateMean", "Rank")
+    return ranked.where(F.col("Rank") <= n).select(
+        "Topic", "YearStart", "LocationAbbr", F.col("StateMean").alias("YearlyAvgPrevalence"), "Rank"
+    )
 
 
 def state_rank_change(obs: DataFrame) -> DataFrame:

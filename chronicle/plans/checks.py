@@ -100,19 +100,33 @@ def catalog_reference_check(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def topic_question_profile(raw: DataFrame) -> DataFrame:
-    """Per (TopicID, QuestionID): volume, usable values, spellings, value types, years, places."""
+    """Per (Topic, QuestionID): volume, usable values, question spellings, value types, years, places.
+
+    The value-type list is built from the distinct (group, type) pairs, so a
+    group's list never holds more than its distinct types.
+    """
     v = _value()
-    return raw.groupBy("TopicID", "QuestionID").agg(
+    group = ["Topic", "QuestionID"]
+    stats = raw.groupBy(*group).agg(
         F.count(F.lit(1)).alias("Rows"),
-        F.count(v).alias("UsableValues"),
-        F.count_distinct("Topic").alias("TopicSpellings"),
-        F.count_distinct("Question").alias("QuestionSpellings"),
-        F.count_distinct("DataValueTypeID").alias("ValueTypes"),
-        F.min("YearStart").alias("FirstYear"),
-        F.max("YearStart").alias("LastYear"),
-        F.count_distinct("YearStart").alias("Years"),
+        F.count(v).alias("ValueRows"),
+        F.count_distinct("Question").alias("QuestionTexts"),
+        F.min("YearStart").alias("MinYear"),
+        F.max("YearStart").alias("MaxYear"),
         F.count_distinct("LocationID").alias("Locations"),
     )
+    types = (
+        raw.select(*group, "DataValueTypeID")
+        .distinct()
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("DataValueTypeID")).alias("ValueTypes"))
+    )
+    s = stats.alias("s")
+    t = types.alias("t")
+    cond = F.col("s.Topic").eqNullSafe(F.col("t.Topic")) & F.col("s.QuestionID").eqNullSafe(F.col("t.QuestionID"))
+    return s.join(t, cond, "inner").select(
+        "s.Topic", "s.QuestionID", "Rows", "ValueRows", "QuestionTexts", "ValueTypes", "MinYear", "MaxYear", "Locations"
+    )
 
 
 def gold_count_reconciliation(raw: DataFrame) -> DataFrame:

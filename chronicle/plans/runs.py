@@ -299,7 +299,11 @@ def series_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- revisions
 def updates_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revisions.updates_upsert_merge(_raw(spark, data_dir), read_updates(spark, data_dir))
+    """Writes the merged observation table and returns it read back (a rerun replaces it whole)."""
+    folder = output_folder(spark, "merged", data_dir)
+    merged = revisions.updates_upsert_merge(_raw(spark, data_dir), read_updates(spark, data_dir))
+    publish_table(merged, folder, "merged_observations")
+    return read_published(spark, folder, "merged_observations", merged.schema)
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ WITH o AS (
               THEN TRY_CAST(trim(DataValue) AS DOUBLE) END AS v
     FROM indicator_obs
 )
-SELECT TopicID, QuestionID, count(*) AS Rows, count(v) AS UsableValues,
-       count(DISTINCT Topic) AS TopicSpellings, count(DISTINCT Question) AS QuestionSpellings,
-       count(DISTINCT DataValueTypeID) AS ValueTypes, min(YearStart) AS FirstYear, max(YearStart) AS LastYear,
-       count(DISTINCT YearStart) AS Years, count(DISTINCT LocationID) AS Locations
+SELECT Topic, QuestionID, count(*) AS Rows, count(v) AS ValueRows,
+       count(DISTINCT Question) AS QuestionTexts,
+       list_sort(list(DISTINCT DataValueTypeID) FILTER (WHERE DataValueTypeID IS NOT NULL)) AS ValueTypes,
+       min(YearStart) AS MinYear, max(YearStart) AS MaxYear,
+       count(DISTINCT LocationID) AS Locations
 FROM o
-GROUP BY TopicID, QuestionID
+GROUP BY Topic, QuestionID

@@ -1,4 +1,4 @@
--- updates_stream_latest: Current revision per key, as the streaming upkeep maintains it.
+-- updates_stream_latest: Current upserted revision per key, as the streaming upkeep maintains it.
 WITH revs AS (
     SELECT *, lower(trim(change_type)) AS ch,
            row_number() OVER (PARTITION BY YearStart, YearEnd, LocationID, QuestionID, DataValueTypeID, StratificationCategoryID1, StratificationID1 ORDER BY published_at DESC, update_id DESC) AS rn,
@@ -6,8 +6,6 @@ WITH revs AS (
     FROM indicator_updates
 ),
 winners AS (SELECT * FROM revs WHERE rn = 1)
-SELECT YearStart, YearEnd, LocationID, QuestionID, DataValueTypeID, StratificationCategoryID1, StratificationID1, Revisions, ch AS LatestChange,
-       CASE WHEN ch = 'delete' THEN NULL ELSE CASE WHEN regexp_full_match(DataValue, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-              THEN TRY_CAST(trim(DataValue) AS DOUBLE) END END AS LatestValue,
-       published_at AS LatestPublishedAt, update_id AS LatestUpdateId
+SELECT YearStart, YearEnd, LocationID, QuestionID, DataValueTypeID, StratificationCategoryID1, StratificationID1, DataValue, published_at, update_id
 FROM winners
+WHERE ch = 'upsert'

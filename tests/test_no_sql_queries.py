@@ -121,7 +121,9 @@ def test_upsert_merge_brute_force(spark, odd_dir):
     u["k"] = key(u)
     win = u.groupby("k", sort=False).tail(1)
     b["k"] = key(b)
-    kept = b[~b.k.isin(set(win.k))].drop(columns="k")
-    ups = win[win.ch == "upsert"][list(kept.columns)]
+    cols = [*NATURAL_KEY, "DataValue", "DataValueAlt"]
+    kept = b[~b.k.isin(set(win.k))][cols].assign(update_id=None)
+    ups = win[win.ch == "upsert"][[*cols, "update_id"]]
     want = pd.concat([kept, ups], ignore_index=True)
+    assert list(got.columns) == [*cols, "update_id"]
     assert_same_rows(got, want[got.columns])
