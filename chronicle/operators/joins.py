@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def fanout_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,7 +31,5 @@ def fanout_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return matched.unionByName(unmatched.select(*keys, *left_only, *right_only))
 
 
-def _null_like(df: DataFrame, column: str):
-    from pyspark.sql import functions as F
-
+def _null_like(df: DataFrame, column: str) -> Column:
     return F.lit(None).cast(df.schema[column].dataType)

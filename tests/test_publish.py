@@ -110,17 +110,29 @@ def test_csv_delivery_reads_like_parquet(spark, sf0001, scratch):
     assert_same_rows(a, b)
 
 
-def test_sorted_tables_keep_their_order_when_read_back(spark, sf0001, scratch):
+def test_sorted_tables_are_written_in_key_order(spark, sf0001, scratch):
+    """A sorted table's part files, read in name order, hold its rows in sort order."""
+    import glob
+
+    import pyarrow.parquet as pq
+
     from chronicle.plans import gold
     from chronicle.sources import read_observations
 
     gold.run_jobs(read_observations(spark, sf0001), scratch, ["trends"]).collect()
-    state = read_published(spark, scratch, "fact_state_trends").toPandas()
-    keys = list(zip(state.LocationAbbr.fillna(""), state.Topic.fillna(""), state.YearStart.fillna(-1)))
-    assert keys == sorted(keys)
-    national = read_published(spark, scratch, "fact_national_trends").toPandas()
-    nkeys = list(zip(national.Topic.fillna(""), national.YearStart.fillna(-1)))
-    assert nkeys == sorted(nkeys)
+
+    def in_file_order(name):
+        parts = sorted(glob.glob(os.path.join(scratch, f"{name}.parquet", "part-*.parquet")))
+        return [row for p in parts for row in pq.read_table(p).to_pylist()]
+
+    def key(row, cols):
+        return tuple((row[c] is not None, row[c]) for c in cols)
+
+    state = in_file_order("fact_state_trends")
+    cols = ["LocationAbbr", "Topic", "YearStart"]
+    assert [key(r, cols) for r in state] == sorted(key(r, cols) for r in state)
+    national = in_file_order("fact_national_trends")
+    assert [key(r, ["Topic", "YearStart"]) for r in national] == sorted(key(r, ["Topic", "YearStart"]) for r in national)
 
 
 def test_hot_key_list_is_bounded(spark):
