@@ -7,7 +7,9 @@ Every function takes the nine-column analysis frame (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chronicle.functions import round_half_up
 from chronicle.operators.aggregates import grouped_mean
 from chronicle.operators.dimensions import (
     best_location_record,
@@ -45,11 +47,26 @@ def missing_flagged(obs: DataFrame) -> DataFrame:
 def fact_county_prevalance(obs: DataFrame) -> DataFrame:
     """Location prevalence with the completeness figures of its (id, topic).
 
-    Both sides are aggregates; the right side has one row per key, so this
-    left join never fans out.
+    One scan: the per-(description, id, state, topic) aggregate carries its
+    row and missing counts, and the (id, topic) completeness figures are a
+    second aggregate over that small table.  Joining them back never fans
+    out (one completeness row per key; NULL keys get NULL figures).
     """
-    qc = missing_rate(obs).select(*COMPLETENESS_KEY, "MissingPct", "FlagMissingGt20Pct")
-    return location_prevalence(obs).join(qc, COMPLETENESS_KEY, "left").select(
+    fine = obs.groupBy(*LOCATION_STATE_TOPIC).agg(
+        round_half_up(F.avg("DataValue"), 2).alias("AvgPrevalance"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("DataValue").isNull()).alias("_missing"),
+    )
+    qc = (
+        fine.groupBy(*COMPLETENESS_KEY)
+        .agg(F.sum("_rows").alias("TotalRows"), F.sum("_missing").alias("MissingRows"))
+        .select(
+            *COMPLETENESS_KEY,
+            round_half_up(F.col("MissingRows") / F.col("TotalRows") * 100, 2).alias("MissingPct"),
+        )
+        .withColumn("FlagMissingGt20Pct", F.col("MissingPct") > F.lit(MISSING_THRESHOLD_PCT))
+    )
+    return fine.join(qc, COMPLETENESS_KEY, "left").select(
         "LocationID",
         "Topic",
         "LocationDesc",

@@ -86,13 +86,17 @@ def publish_table(
     single_file: bool = False,
     partition_by: Sequence[str] | None = None,
     tidy: bool = True,
+    rebalance: bool = False,
 ) -> str:
     """Write ``df`` as ``<folder>/<name>.parquet``, replacing any earlier output whole.
 
     ``single_file`` coalesces to one task first; use it only for small
     tables, since the whole last stage then runs in one task.  Raises
     ``FileNotFoundError`` when the write produced no data file.  ``tidy``
-    removes the staging folder when it is left empty.
+    removes the staging folder when it is left empty.  ``rebalance`` first
+    shuffles rows by the partition columns (AQE splits a skewed value), which
+    pays for many-valued partition columns by writing few files per value;
+    it costs a full shuffle, so it is off by default.
     """
     spark = df.sparkSession
     folder = folder.rstrip("/")
@@ -102,9 +106,7 @@ def publish_table(
     staging = f"{staging_root}/{name}.parquet"
 
     out = df.coalesce(1) if single_file else df
-    if partition_by and not single_file:
-        # Cluster rows of a partition value into few files; AQE splits a
-        # skewed value over several tasks instead of one.
+    if partition_by and rebalance and not single_file:
         out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite").option("compression", compression)
     if partition_by:
@@ -137,7 +139,9 @@ def publish_partitioned(
     Only partitions present in ``df`` are replaced (dynamic partition
     overwrite); other partitions of an earlier run stay untouched.  Spark
     writes each new partition to its own staging area and moves it in at job
-    commit.
+    commit.  Rows are first rebalanced by the partition columns so each
+    partition gets few files (AQE splits a skewed value over several tasks);
+    without it every task would write a file into every partition it meets.
     """
     target = table_location(folder, name)
     (

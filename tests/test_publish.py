@@ -147,3 +147,15 @@ def test_hot_key_list_is_bounded(spark):
     skewed = side.unionByName(spark.createDataFrame([(99, "y")] * 200, "k long, v string"))
     got = hot_keys(skewed, skewed, ["k"], hot_pairs=10, max_hot_keys=5).collect()
     assert [(r.k, r._buckets) for r in got] == [(99, 200)]
+
+
+def test_command_line_publishes_a_query_and_the_gold_tables(spark, sf0001, scratch, capsys):
+    from chronicle.cli import main, runnable_queries
+
+    assert "fact_state_trends" in runnable_queries()
+    assert main(["query", "dim_year", "--data", sf0001, "--out", scratch], spark=spark) == 0
+    assert read_published(spark, scratch, "dim_year").count() > 0
+    assert main(["gold", "--data", sf0001, "--out", scratch, "--jobs", "trends"], spark=spark) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines()[1:])
+    assert set(printed) == {"fact_state_trends", "fact_national_trends", "data_quality_report"}
+    assert main(["query", "no_such_query", "--data", sf0001, "--out", scratch], spark=spark) == 2
