@@ -166,7 +166,7 @@ def with_reasons(raw: DataFrame, name: str = "reasons") -> DataFrame:
     """Adds the list of broken rule names, in rule order, to every raw row."""
     conds = validation_conditions()
     tags = F.array(*[F.when(conds[r], F.lit(r)) for r in VALIDATION_RULES])
-    return raw.withColumn(name, F.filter(tags, lambda x: x.isNotNull()))
+    return raw.withColumn(name, F.array_compact(tags))
 
 
 # ------------------------------------------------------------ key integrity

@@ -73,7 +73,7 @@ def catalog_issues(obs: DataFrame, catalog: DataFrame) -> DataFrame:
         ),
     )
     return (
-        j.select("QuestionID", "n", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("Issue"))
+        j.select("QuestionID", "n", F.explode(F.array_compact(issues)).alias("Issue"))
         .groupBy("QuestionID", "Issue")
         .agg(F.sum("n").cast("long").alias("Rows"))
     )
