@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chronicle.plans import disparities, overview, risk, trends
 from chronicle.session import shared_dir
-from chronicle.sinks import publish_tables
+from chronicle.sinks import publish_tables, published_counts
 from chronicle.sources import ingest, read_observations
 
 TableBuilder = Callable[[DataFrame], dict[str, DataFrame]]
@@ -66,18 +67,28 @@ def run_jobs(
     jobs: list[str],
     compression: str = "snappy",
     share: str = "table",
+    parallelism: int = 4,
 ) -> DataFrame:
     """Build and publish the tables of ``jobs`` from one read of ``raw``.
 
-    Returns (table_name, row_count) read back from the published outputs;
-    that frame reads only the published tables, so it stays valid after the
-    staged input is removed.
+    The jobs run concurrently (each builds its tables, which may run a small
+    discovery job such as the pivot's labels, and publishes them), so one
+    job's planning overlaps another's writes.  Returns (table_name,
+    row_count) read back from the published outputs; that frame reads only
+    the published tables, so it stays valid after the staged input is
+    removed.
     """
+    spark = raw.sparkSession
     with StagedInput(raw, share) as obs:
-        tables: dict[str, DataFrame] = {}
-        for job in jobs:
-            tables.update(JOBS[job](obs))
-        return publish_tables(tables, output_dir, compression=compression)
+
+        def one(job: str) -> list[str]:
+            tables = JOBS[job](obs)
+            publish_tables(tables, output_dir, compression=compression, parallelism=2)
+            return list(tables)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            names = [n for published in pool.map(one, jobs) for n in published]
+    return published_counts(spark, output_dir, names)
 
 
 def gold_publish_run(spark: SparkSession, data_dir: str, output_dir: str, **kw) -> DataFrame:
