@@ -261,29 +261,3 @@ def paired_rows(
         .join(rsk.drop("_buckets"), [*key, "_salt"], "inner")
         .select(*key, *risk_cols, *condition_cols)
     )
-
-
-def distinct_key_count(df: DataFrame, key: Sequence[str]) -> Column:
-    """Scalar subquery: distinct key tuples, tuples holding NULL counted."""
-    return (
-        df.select(F.struct(*key).alias("_k"))
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("c"))
-        .select("c")
-        .scalar()
-    )
-
-
-def row_count(df: DataFrame) -> Column:
-    """Scalar subquery: number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("c")).select("c").scalar()
-
-
-def metric_table(df_anchor: DataFrame, metrics: Sequence[tuple[str, Column]]) -> DataFrame:
-    """A (Metric, Value) table from named scalar columns."""
-    spark = df_anchor.sparkSession
-    rows = [
-        F.struct(F.lit(name).alias("Metric"), value.cast("long").alias("Value"))
-        for name, value in metrics
-    ]
-    return spark.range(1).select(F.inline(F.array(*rows)))

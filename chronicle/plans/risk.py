@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronicle.operators.association import (
-    distinct_key_count,
     key_pair_moments,
     least_squares,
-    metric_table,
     pair_support,
     paired_rows,
     pearson,
     pooled_pair_stats,
-    row_count,
     select_side,
 )
 
@@ -103,24 +100,33 @@ def risk_condition_regression(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STA
 
 
 def quality_risk_join_report(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE) -> DataFrame:
-    """Keys and rows of each side and of the kept pairs (six metrics)."""
-    risk = risk_rows(obs)
-    cond = condition_rows(obs)
-    kept = kept_moments(obs, min_pairs)
-    joined_rows = kept.agg(F.sum("pairs").cast("long").alias("c")).select(
-        F.coalesce(F.col("c"), F.lit(0).cast("long")).alias("c")
-    ).scalar()
-    return metric_table(
-        obs,
-        [
-            ("risk_keys", distinct_key_count(risk, PAIR_KEY)),
-            ("condition_keys", distinct_key_count(cond, PAIR_KEY)),
-            ("joined_keys", distinct_key_count(kept, PAIR_KEY)),
-            ("risk_rows", row_count(risk)),
-            ("condition_rows", row_count(cond)),
-            ("joined_rows", joined_rows),
-        ],
+    """Keys and rows of each side and of the kept pairs (six metrics).
+
+    Each side is one aggregate row (rows and distinct key tuples, tuples
+    holding NULL counted); the kept pairs are counted from the summaries.
+    The three rows are unpivoted into (Metric, Value).
+    """
+    key = F.struct(*PAIR_KEY)
+
+    def side(df: DataFrame, name: str, rows: F.Column) -> DataFrame:
+        return df.agg(rows.alias("rows"), F.count_distinct(key).alias("keys")).select(
+            F.lit(name).alias("side"), F.col("keys").cast("long"), F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
+        )
+
+    sides = (
+        side(risk_rows(obs), "risk", F.count(F.lit(1)))
+        .unionByName(side(condition_rows(obs), "condition", F.count(F.lit(1))))
+        .unionByName(side(kept_moments(obs, min_pairs), "joined", F.sum("pairs")))
+    )
+    metrics = sides.select(
+        F.inline(
+            F.array(
+                F.struct(F.concat(F.col("side"), F.lit("_keys")).alias("Metric"), F.col("keys").alias("Value")),
+                F.struct(F.concat(F.col("side"), F.lit("_rows")).alias("Metric"), F.col("rows").alias("Value")),
+            )
+        )
     )
+    return metrics
 
 
 def risk_key_coverage(obs: DataFrame) -> DataFrame:
