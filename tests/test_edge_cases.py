@@ -261,3 +261,25 @@ def test_salted_pair_join_equals_plain_join(spark):
     assert_same_rows(salted.toPandas(), plain.toPandas())
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in plan
+
+
+PUBLISHING = {
+    "raw_quarantine", "observation_dedup", "table_publish", "fact_partitioned_publish", "updates_upsert_merge",
+    "overview_job", "trends_job", "disparities_job", "risk_factor_job", "gold_publish_run", "state_profile_clusters",
+}
+
+
+def _plan_names():
+    from chronicle.cli import runnable_queries
+
+    return sorted(n for n in runnable_queries() if n not in PUBLISHING)
+
+
+@pytest.mark.parametrize("name", _plan_names())
+def test_query_plan_stays_in_the_jvm(spark, sf0001, name):
+    """No Python UDF of any kind in any query's physical plan."""
+    from chronicle.cli import runnable_queries
+
+    plan = runnable_queries()[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert marker not in plan
