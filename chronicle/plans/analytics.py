@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronicle.functions import round_half_up
 from chronicle.operators.aggregates import grouped_mean, level_means
 from chronicle.operators.clustering import kmeans_clusters, standardized_profiles
+from chronicle.operators.quantiles import exact_quantiles
 from chronicle.operators.series import (
     increase_runs,
     linear_trend,
@@ -151,25 +152,12 @@ def approx_median_prevalence(obs: DataFrame, accuracy: int = APPROX_ACCURACY) ->
 
 
 def exact_median_prevalence(obs: DataFrame) -> DataFrame:
-    """Exact quartiles by linear interpolation at p x (n - 1).
+    """Exact quartiles per (topic, year) by linear interpolation at p x (n - 1).
 
-    Spark's ``percentile`` aggregates partially: each task keeps a map of
-    distinct value -> count, so memory follows distinct values, not rows.
+    Distributed selection (see :mod:`chronicle.operators.quantiles`): no task
+    holds a whole group's values, however large the group.
     """
-    q = F.percentile("DataValue", QUARTILES)
-    return (
-        obs.groupBy("Topic", "YearStart")
-        .agg(F.count("DataValue").alias("Values"), q.alias("_q"))
-        .where(F.col("Values") > 0)
-        .select(
-            "Topic",
-            "YearStart",
-            "Values",
-            F.col("_q")[0].alias("P25"),
-            F.col("_q")[1].alias("Median"),
-            F.col("_q")[2].alias("P75"),
-        )
-    )
+    return exact_quantiles(obs, ["Topic", "YearStart"], "DataValue", QUARTILES, ["P25", "Median", "P75"])
 
 
 # Number of state groups sought by the profile clustering.

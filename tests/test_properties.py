@@ -72,3 +72,34 @@ def test_summary_statistics_equal_brute_force_over_pairs(spark, risk_rows, cond_
             assert math.isclose(r.Intercept, intercept, rel_tol=1e-7, abs_tol=1e-6)
         else:
             assert r.PearsonCorr is None
+
+
+groups_and_values = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), st.integers(-3, 3), st.one_of(st.none(), st.integers(-20, 20).map(float))),
+    min_size=1,
+    max_size=80,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(groups_and_values, st.integers(0, 200))
+def test_exact_quantiles_equal_numpy(spark, rows, hot):
+    """Includes a group holding most rows, NULL group keys and repeated values."""
+    from chronicle.operators.quantiles import exact_quantiles
+
+    rows = rows + [("hot", 0, float(i % 17)) for i in range(hot)]
+    df = spark.createDataFrame(rows, "g string, y int, v double")
+    got = {
+        (r.g, r.y): r
+        for r in exact_quantiles(df, ["g", "y"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"]).collect()
+    }
+    want = {}
+    for g, y, v in rows:
+        if v is not None:
+            want.setdefault((g, y), []).append(v)
+    assert set(got) == set(want)
+    for k, vals in want.items():
+        arr = np.array(vals)
+        assert got[k].Values == len(vals)
+        for p, q in ((0.25, got[k].q1), (0.5, got[k].q2), (0.75, got[k].q3)):
+            assert math.isclose(q, float(np.quantile(arr, p)), rel_tol=1e-12, abs_tol=1e-9)
