@@ -340,16 +340,16 @@ def gold_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.overview_job(spark, data_dir, output_folder(spark, "gold", data_dir))
+    return gold.overview_job(spark, data_dir, output_folder(spark, "overview", data_dir))
 
 
 def trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.trends_job(spark, data_dir, output_folder(spark, "gold", data_dir))
+    return gold.trends_job(spark, data_dir, output_folder(spark, "trends", data_dir))
 
 
 def disparities_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.disparities_job(spark, data_dir, output_folder(spark, "gold", data_dir))
+    return gold.disparities_job(spark, data_dir, output_folder(spark, "disparities", data_dir))
 
 
 def risk_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.risk_factor_job(spark, data_dir, output_folder(spark, "gold", data_dir))
+    return gold.risk_factor_job(spark, data_dir, output_folder(spark, "risk", data_dir))
