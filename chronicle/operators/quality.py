@@ -172,27 +172,35 @@ def with_reasons(raw: DataFrame, name: str = "reasons") -> DataFrame:
 # ------------------------------------------------------------ key integrity
 
 
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """128-bit fingerprint of a whole row: two 64-bit hashes over all columns and their NULL pattern.
+
+    Spark's hashes skip NULL fields, so the NULL pattern is hashed too; two
+    rows differing only in where their NULLs sit get different fingerprints.
+    """
+    mask = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return F.struct(
+        F.xxhash64(mask, *columns).alias("a"),
+        F.xxhash64(F.lit("row"), mask, *reversed(list(columns))).alias("b"),
+    )
+
+
 def duplicate_keys(raw: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
     """Natural keys held by two or more rows, with distinct-row and -value counts.
 
-    Key parts compare NULL-equal.  Repeated keys are found first with a
-    cheap aggregate over the key columns only; just their rows (a small
-    share of the input) then go through the exact distinct counts, which
-    Spark plans as two-level aggregates, so a key's rows never gather in one
-    task.
+    Key parts compare NULL-equal.  Each row is first narrowed to its key, a
+    128-bit whole-row fingerprint and its value, so no full row is shuffled.
+    Repeated keys are found with an aggregate over the key alone; only their
+    rows (a small share) reach the exact distinct counts, which Spark plans
+    as two-level aggregates, so a key's rows never gather in one task.
     """
     key = list(key)
-    repeated = raw.groupBy(*key).agg(F.count(F.lit(1)).alias("Rows")).where(F.col("Rows") >= 2)
-    r = raw.alias("r")
-    k = repeated.alias("k")
-    cond = None
-    for c in key:
-        term = F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}"))
-        cond = term if cond is None else cond & term
-    rows = r.join(k, cond, "left_semi")
+    narrow = raw.select(*key, row_fingerprint(raw.columns).alias("_fp"), value.alias("_v"))
+    repeated = narrow.groupBy(*key).agg(F.count(F.lit(1)).alias("Rows")).where(F.col("Rows") >= 2)
+    rows = narrow.alias("r").join(repeated.alias("k"), _null_safe(key, "r", "k"), "left_semi")
     counts = rows.groupBy(*key).agg(
-        F.count_distinct(F.struct(*raw.columns)).alias("DistinctRows"),
-        F.count_distinct(value).alias("DistinctValues"),
+        F.count_distinct("_fp").alias("DistinctRows"),
+        F.count_distinct("_v").alias("DistinctValues"),
     )
     return repeated.alias("k").join(counts.alias("c"), _null_safe(key, "k", "c"), "inner").select(
         *[F.col(f"k.{c}") for c in key], "Rows", "DistinctRows", "DistinctValues"

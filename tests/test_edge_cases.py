@@ -283,3 +283,14 @@ def test_query_plan_stays_in_the_jvm(spark, sf0001, name):
     plan = runnable_queries()[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+def test_duplicate_keys_tell_null_positions_apart(spark):
+    from chronicle.operators.quality import duplicate_keys
+
+    df = spark.createDataFrame(
+        [(1, None, "x", 1.0), (1, "x", None, 1.0), (1, "x", None, 1.0), (2, "y", "y", 2.0), (None, "z", "z", 3.0), (None, "z", "z", 4.0)],
+        "k int, a string, b string, v double",
+    )
+    got = {r.k: (r.Rows, r.DistinctRows, r.DistinctValues) for r in duplicate_keys(df, ["k"], F.col("v")).collect()}
+    assert got == {1: (3, 2, 1), None: (2, 2, 2)}
