@@ -4,6 +4,7 @@ from chronicle.functions.columns import (
     col_of,
     exact_in,
     normalize_label,
+    null_safe_equal,
     null_safe_key_match,
     parse_measure,
     round_half_up,
@@ -14,6 +15,7 @@ __all__ = [
     "col_of",
     "exact_in",
     "normalize_label",
+    "null_safe_equal",
     "null_safe_key_match",
     "parse_measure",
     "round_half_up",

@@ -63,3 +63,12 @@ def null_safe_key_match(left: DataFrame, right: DataFrame, keys: Sequence[str])
         term = left[k].eqNullSafe(right[k])
         cond = term if cond is None else cond & term
     return cond
+
+
+def null_safe_equal(left_alias: str, right_alias: str, keys: Sequence[str]) -> Column:
+    """Join condition on aliased frames: every key part equal, NULL equal to NULL."""
+    cond = None
+    for k in keys:
+        term = F.col(f"{left_alias}.{k}").eqNullSafe(F.col(f"{right_alias}.{k}"))
+        cond = term if cond is None else cond & term
+    return cond

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronicle.functions import normalize_label, round_half_up
+from chronicle.functions import normalize_label, null_safe_equal, round_half_up
 from chronicle.functions.columns import DECIMAL_TEXT
 from chronicle.operators.joins import fanout_left_join
 
@@ -197,24 +197,16 @@ def duplicate_keys(raw: DataFrame, key: Sequence[str], value: Column) -> DataFra
     key = list(key)
     narrow = raw.select(*key, row_fingerprint(raw.columns).alias("_fp"), value.alias("_v"))
     repeated = narrow.groupBy(*key).agg(F.count(F.lit(1)).alias("Rows")).where(F.col("Rows") >= 2)
-    rows = narrow.alias("r").join(repeated.alias("k"), _null_safe(key, "r", "k"), "left_semi")
+    rows = narrow.alias("r").join(repeated.alias("k"), null_safe_equal("r", "k", key), "left_semi")
     counts = rows.groupBy(*key).agg(
         F.count_distinct("_fp").alias("DistinctRows"),
         F.count_distinct("_v").alias("DistinctValues"),
     )
-    return repeated.alias("k").join(counts.alias("c"), _null_safe(key, "k", "c"), "inner").select(
+    return repeated.alias("k").join(counts.alias("c"), null_safe_equal("k", "c", key), "inner").select(
         *[F.col(f"k.{c}") for c in key], "Rows", "DistinctRows", "DistinctValues"
     )
 
 
-def _null_safe(key: Sequence[str], a: str, b: str) -> Column:
-    cond = None
-    for c in key:
-        term = F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def deduplicate_keys(raw: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
     """One row per natural key: row count, one non-NULL value, conflict flag."""
     return raw.groupBy(*key).agg(

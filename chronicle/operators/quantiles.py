@@ -25,20 +25,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronicle.functions import null_safe_equal
 from chronicle.session import ensure_checkpoint_dir
 
 
-def _same(a: str, b: str, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def exact_quantiles(
     df: DataFrame,
     group: Sequence[str],
@@ -80,7 +73,7 @@ def exact_quantiles(
     in_slice = Window.partitionBy("_pid", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
         ranged.alias("r")
-        .join(slices.select("_pid", *group, "_off").alias("s"), (F.col("r._pid") == F.col("s._pid")) & _same("r", "s", group))
+        .join(slices.select("_pid", *group, "_off").alias("s"), (F.col("r._pid") == F.col("s._pid")) & null_safe_equal("r", "s", group))
         .select(*[F.col(f"r.{g}").alias(g) for g in group], F.col("r._pid").alias("_pid"), F.col(f"r.{value}").alias(value), "r._c", "s._off")
         .withColumn("_hi", F.col("_off") + F.sum("_c").over(in_slice))
         .withColumn("_lo", F.col("_hi") - F.col("_c"))
@@ -108,12 +101,12 @@ def exact_quantiles(
     # The slice holding each wanted rank (both sides small).
     located = (
         wanted.alias("w")
-        .join(slices.alias("s"), _same("w", "s", group) & (F.col("w._k") >= F.col("s._off")) & (F.col("w._k") < F.col("s._off") + F.col("s._ps")))
+        .join(slices.alias("s"), null_safe_equal("w", "s", group) & (F.col("w._k") >= F.col("s._off")) & (F.col("w._k") < F.col("s._off") + F.col("s._ps")))
         .select(*[F.col(f"w.{g}").alias(g) for g in group], "w._n", "w._q", "w._pos", "w._k", "s._pid")
     )
     picked = (
         located.alias("l")
-        .join(ranked.alias("r"), (F.col("l._pid") == F.col("r._pid")) & _same("l", "r", group)
+        .join(ranked.alias("r"), (F.col("l._pid") == F.col("r._pid")) & null_safe_equal("l", "r", group)
               & (F.col("l._k") >= F.col("r._lo")) & (F.col("l._k") < F.col("r._hi")))
         .select(*[F.col(f"l.{g}").alias(g) for g in group], "l._n", "l._q", "l._pos", "l._k", F.col(f"r.{value}").alias("_x"))
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronicle.functions import round_half_up
+from chronicle.functions import null_safe_equal, round_half_up
 
 
 def rank_within(
@@ -71,11 +71,9 @@ def missing_periods(df: DataFrame, series: Sequence[str], period: str, name: str
     )
     s = seen.withColumnRenamed(period, name).alias("s")
     c = candidates.alias("c")
-    cond = None
-    for k in [*series, name]:
-        term = F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}"))
-        cond = term if cond is None else cond & term
-    return c.join(s, cond, "left_anti").select(*[F.col(f"c.{k}") for k in series], F.col(f"c.{name}").cast("int"))
+    return c.join(s, null_safe_equal("c", "s", [*series, name]), "left_anti").select(
+        *[F.col(f"c.{k}") for k in series], F.col(f"c.{name}").cast("int")
+    )
 
 
 def trailing_window_mean(

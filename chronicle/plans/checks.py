@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronicle.functions import parse_measure
+from chronicle.functions import null_safe_equal, parse_measure
 from chronicle.operators.quality import (
     deduplicate_keys,
     duplicate_keys,
@@ -123,8 +123,7 @@ def topic_question_profile(raw: DataFrame) -> DataFrame:
     )
     s = stats.alias("s")
     t = types.alias("t")
-    cond = F.col("s.Topic").eqNullSafe(F.col("t.Topic")) & F.col("s.QuestionID").eqNullSafe(F.col("t.QuestionID"))
-    return s.join(t, cond, "inner").select(
+    return s.join(t, null_safe_equal("s", "t", group), "inner").select(
         "s.Topic", "s.QuestionID", "Rows", "ValueRows", "QuestionTexts", "ValueTypes", "MinYear", "MaxYear", "Locations"
     )
 
