@@ -5,7 +5,9 @@ Commands:
 * ``list`` – the runnable queries;
 * ``gold --data DIR --out DIR [--jobs overview,trends,disparities,risk]`` – publish the gold tables
   from one read of the raw observations and print what was published;
-* ``query NAME --data DIR --out DIR`` – run one query and publish its result as ``<out>/<NAME>.parquet``.
+* ``query NAME --data DIR --out DIR`` – run one query and publish its result as ``<out>/<NAME>.parquet``;
+* ``stream latest|monitor --landing DIR --out DIR --checkpoint DIR [--every 5 minutes]`` – run a revision-feed
+  stream over a landing folder; without ``--every`` it processes what has landed and stops.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings are the ones
 ``spark-submit`` (or ``spark-defaults.conf``) supplies.
@@ -50,6 +52,12 @@ def _parser() -> argparse.ArgumentParser:
     q.add_argument("--data", required=True)
     q.add_argument("--out", required=True)
     q.add_argument("--compression", default="snappy")
+    st = sub.add_parser("stream", help="run a revision-feed stream")
+    st.add_argument("job", choices=["latest", "monitor"])
+    st.add_argument("--landing", required=True, help="folder where revision files land")
+    st.add_argument("--out", required=True, help="folder for the stream's change log")
+    st.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    st.add_argument("--every", default=None, help="trigger interval, e.g. '5 minutes'; omit to drain and stop")
     return p
 
 
@@ -69,6 +77,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         for row in counts.collect():
             print(f"{row.table_name}\t{row.row_count}")
         return 0
+    if args.command == "stream":
+        from chronicle.streaming import updates as streams
+
+        start = streams.start_latest_revisions if args.job == "latest" else streams.start_ingest_monitor
+        query = start(
+            spark, args.landing, args.out, args.checkpoint,
+            available_now=args.every is None, processing_time=args.every,
+        )
+        query.awaitTermination()
+        return 0
     queries = runnable_queries()
     if args.name not in queries:
         print(f"unknown query {args.name!r}; see `chronicle list`", file=sys.stderr)

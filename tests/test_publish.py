@@ -159,3 +159,15 @@ def test_command_line_publishes_a_query_and_the_gold_tables(spark, sf0001, scrat
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines()[1:])
     assert set(printed) == {"fact_state_trends", "fact_national_trends", "data_quality_report"}
     assert main(["query", "no_such_query", "--data", sf0001, "--out", scratch], spark=spark) == 2
+
+
+def test_command_line_stream_drains_a_landing_folder(spark, sf0001, scratch):
+    from chronicle.cli import main
+    from chronicle.sources import read_updates
+    from chronicle.streaming.updates import current_latest_revisions
+
+    landing = os.path.join(scratch, "landing")
+    read_updates(spark, sf0001).write.parquet(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    assert main(["stream", "latest", "--landing", landing, "--out", out, "--checkpoint", ckpt], spark=spark) == 0
+    assert current_latest_revisions(spark, out).count() > 0
