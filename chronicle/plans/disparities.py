@@ -164,8 +164,12 @@ def label_variant_report(obs: DataFrame) -> DataFrame:
     return label_variants(obs, "StratificationCategory1", "Stratification1")
 
 
-def tables(obs: DataFrame) -> dict[str, DataFrame]:
-    """The disparities job's published tables by name."""
+def tables(obs: DataFrame, share=None) -> dict[str, DataFrame]:
+    """The disparities job's published tables by name.
+
+    ``share`` is part of the common job interface; these tables reuse no
+    intermediate worth keeping, so it is not used.
+    """
     return {
         "dim_demographic": dim_demographic(obs),
         "fact_disparities_pivot": fact_disparities_pivot(obs),

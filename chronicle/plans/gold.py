@@ -21,7 +21,7 @@ from chronicle.session import shared_dir
 from chronicle.sinks import publish_tables, published_counts
 from chronicle.sources import ingest, read_observations
 
-TableBuilder = Callable[[DataFrame], dict[str, DataFrame]]
+TableBuilder = Callable[..., dict[str, DataFrame]]
 
 JOBS: dict[str, TableBuilder] = {
     "overview": overview.tables,
@@ -82,8 +82,21 @@ def run_jobs(
     with StagedInput(raw, share) as obs:
 
         def one(job: str) -> list[str]:
-            tables = JOBS[job](obs)
-            publish_tables(tables, output_dir, compression=compression, parallelism=2)
+            # Intermediates that several of the job's tables reuse are kept
+            # for the job's duration (recomputed from the staged input if an
+            # executor holding them is lost) and released afterwards.
+            kept: list[DataFrame] = []
+
+            def share(df: DataFrame) -> DataFrame:
+                kept.append(df.persist())
+                return kept[-1]
+
+            try:
+                tables = JOBS[job](obs, share)
+                publish_tables(tables, output_dir, compression=compression, parallelism=2)
+            finally:
+                for df in kept:
+                    df.unpersist()
             return list(tables)
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

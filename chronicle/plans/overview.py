@@ -100,8 +100,12 @@ def fact_chronic_disease(obs: DataFrame) -> DataFrame:
     return observation_fact(obs)
 
 
-def tables(obs: DataFrame) -> dict[str, DataFrame]:
-    """The overview job's published tables by name."""
+def tables(obs: DataFrame, share=None) -> dict[str, DataFrame]:
+    """The overview job's published tables by name.
+
+    ``share`` is part of the common job interface; these tables reuse no
+    intermediate worth keeping, so it is not used.
+    """
     return {
         "fact_chronic_disease": fact_chronic_disease(obs),
         "dim_location": dim_location(obs),

@@ -61,12 +61,16 @@ def kept_groups(moments: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE) -> Dat
     return pair_support(moments, SUPPORT_GROUP).where(F.col("StatePairCount") >= min_pairs)
 
 
-def kept_moments(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE) -> DataFrame:
-    m = pair_moments(obs)
+def kept_moments(
+    obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE, moments: DataFrame | None = None
+) -> DataFrame:
+    m = moments if moments is not None else pair_moments(obs)
     return m.join(kept_groups(m, min_pairs), SUPPORT_GROUP, "inner")
 
 
-def fact_risk_condition_pairs(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE) -> DataFrame:
+def fact_risk_condition_pairs(
+    obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE, moments: DataFrame | None = None
+) -> DataFrame:
     """Pairs of groups with enough support, each with its group's pair count.
 
     The support of every (state, risk topic, condition topic) group comes
@@ -74,16 +78,18 @@ def fact_risk_condition_pairs(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STA
     group, so once its size is known at run time AQE broadcasts it into the
     final join instead of shuffling the pairs a second time.
     """
-    support = kept_groups(pair_moments(obs), min_pairs)
+    support = kept_groups(moments if moments is not None else pair_moments(obs), min_pairs)
     pairs = risk_condition_join(obs)
     return pairs.join(support, SUPPORT_GROUP, "inner").select(
         *PAIR_KEY, *RISK_COLS, *CONDITION_COLS, "StatePairCount"
     )
 
 
-def risk_condition_correlation(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE) -> DataFrame:
+def risk_condition_correlation(
+    obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE, moments: DataFrame | None = None
+) -> DataFrame:
     """Pooled Pearson r per topic pair over kept pairs; largest N first."""
-    stats = pooled_pair_stats(kept_moments(obs, min_pairs), TOPIC_PAIR)
+    stats = pooled_pair_stats(kept_moments(obs, min_pairs, moments), TOPIC_PAIR)
     return stats.select(*TOPIC_PAIR, "N", pearson(stats)).orderBy(F.desc("N"))
 
 
@@ -99,7 +105,9 @@ def risk_condition_regression(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STA
     return stats.select(*TOPIC_PAIR, "N", *least_squares(stats))
 
 
-def quality_risk_join_report(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE) -> DataFrame:
+def quality_risk_join_report(
+    obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STATE, moments: DataFrame | None = None
+) -> DataFrame:
     """Keys and rows of each side and of the kept pairs (six metrics).
 
     Each side is one aggregate row (rows and distinct key tuples, tuples
@@ -116,7 +124,7 @@ def quality_risk_join_report(obs: DataFrame, min_pairs: int = MIN_PAIRS_PER_STAT
     sides = (
         side(risk_rows(obs), "risk", F.count(F.lit(1)))
         .unionByName(side(condition_rows(obs), "condition", F.count(F.lit(1))))
-        .unionByName(side(kept_moments(obs, min_pairs), "joined", F.sum("pairs")))
+        .unionByName(side(kept_moments(obs, min_pairs, moments), "joined", F.sum("pairs")))
     )
     metrics = sides.select(
         F.inline(
@@ -138,10 +146,16 @@ def risk_key_coverage(obs: DataFrame) -> DataFrame:
     )
 
 
-def tables(obs: DataFrame) -> dict[str, DataFrame]:
-    """The risk job's published tables by name."""
+def tables(obs: DataFrame, share=None) -> dict[str, DataFrame]:
+    """The risk job's published tables by name.
+
+    ``share`` (e.g. a persist) is applied to the per-key pair summaries,
+    which all three tables reuse.
+    """
+    share = share or (lambda df: df)
+    moments = share(pair_moments(obs))
     return {
-        "fact_risk_condition_pairs": fact_risk_condition_pairs(obs),
-        "risk_condition_correlation": risk_condition_correlation(obs),
-        "quality_risk_join_report": quality_risk_join_report(obs),
+        "fact_risk_condition_pairs": fact_risk_condition_pairs(obs, moments=moments),
+        "risk_condition_correlation": risk_condition_correlation(obs, moments=moments),
+        "quality_risk_join_report": quality_risk_join_report(obs, moments=moments),
     }

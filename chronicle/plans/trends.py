@@ -30,9 +30,10 @@ def state_yearly_avg(obs: DataFrame) -> DataFrame:
     )
 
 
-def yoy_change(obs: DataFrame) -> DataFrame:
+def yoy_change(obs: DataFrame, yearly: DataFrame | None = None) -> DataFrame:
     """State yearly means with change against the previous observed year of the series."""
-    return previous_row_change(state_yearly_avg(obs), SERIES, "YearStart", "YearlyAvgPrevalence")
+    yearly = yearly if yearly is not None else state_yearly_avg(obs)
+    return previous_row_change(yearly, SERIES, "YearStart", "YearlyAvgPrevalence")
 
 
 def consecutive_yoy_change(obs: DataFrame) -> DataFrame:
@@ -51,21 +52,31 @@ def incomplete_years(obs: DataFrame) -> DataFrame:
     )
 
 
-def data_quality_report(obs: DataFrame, record_threshold: int = RECORD_THRESHOLD) -> DataFrame:
-    """Per (year, topic): records, states present and a status; sorted."""
+def data_quality_report(
+    obs: DataFrame,
+    record_threshold: int = RECORD_THRESHOLD,
+    yearly: DataFrame | None = None,
+    expected: DataFrame | None = None,
+) -> DataFrame:
+    """Per (year, topic): records, states present and a status; sorted.
+
+    ``yearly`` and ``expected`` may be passed in when already computed.
+    """
     return coverage_status(
-        state_yearly_avg(obs),
-        expected_state_count(obs),
+        yearly if yearly is not None else state_yearly_avg(obs),
+        expected if expected is not None else expected_state_count(obs),
         YEAR_TOPIC,
         record_threshold=record_threshold,
     ).orderBy("YearStart", "Topic")
 
 
-def fact_state_trends(obs: DataFrame) -> DataFrame:
+def fact_state_trends(
+    obs: DataFrame, yearly: DataFrame | None = None, expected: DataFrame | None = None
+) -> DataFrame:
     """Year-over-year state trends with their (year, topic) quality status; sorted."""
-    status = data_quality_report(obs).select("YearStart", "Topic", "QualityStatus")
+    status = data_quality_report(obs, yearly=yearly, expected=expected).select("YearStart", "Topic", "QualityStatus")
     return (
-        yoy_change(obs)
+        yoy_change(obs, yearly)
         .join(status, YEAR_TOPIC, "left")
         .select(
             "YearStart",
@@ -92,11 +103,18 @@ def fact_national_trends(obs: DataFrame) -> DataFrame:
     )
 
 
-def tables(obs: DataFrame) -> dict[str, DataFrame]:
-    """The trends job's published tables by name."""
+def tables(obs: DataFrame, share=None) -> dict[str, DataFrame]:
+    """The trends job's published tables by name.
+
+    ``share`` (e.g. a persist) is applied to the state-year aggregate and the
+    expected state count, which both published state tables reuse.
+    """
+    share = share or (lambda df: df)
+    yearly = share(state_yearly_avg(obs))
+    expected = share(expected_state_count(obs))
     return {
-        "fact_state_trends": fact_state_trends(obs),
+        "fact_state_trends": fact_state_trends(obs, yearly, expected),
         "fact_national_trends": fact_national_trends(obs),
-        "data_quality_report": data_quality_report(obs),
+        "data_quality_report": data_quality_report(obs, yearly=yearly, expected=expected),
     }
 
