@@ -1,13 +1,19 @@
 -- prevalence_rollup: Means and record counts at four grouping levels.
 WITH obs AS (
-    SELECT YearStart, LocationID, LocationAbbr, LocationDesc, Topic, Question,
+    SELECT YearStart, Topic, LocationAbbr,
            CASE WHEN regexp_full_match(DataValue, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-              THEN TRY_CAST(trim(DataValue) AS DOUBLE) END AS DataValue,
-           StratificationCategory1, Stratification1
+              THEN TRY_CAST(trim(DataValue) AS DOUBLE) END AS DataValue
     FROM indicator_obs
 )
-SELECT CASE GROUPING(Topic, LocationAbbr, YearStart)
-            WHEN 0 THEN 'topic_state_year' WHEN 2 THEN 'topic_year' WHEN 3 THEN 'topic' WHEN 7 THEN 'all' END AS Level,
-       Topic, LocationAbbr, YearStart, count(DataValue) AS Records, CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS MeanValue
+SELECT 'topic_state_year' AS Level, Topic, LocationAbbr, YearStart,
+       count(DataValue) AS Records, CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS MeanValue
+FROM obs GROUP BY Topic, LocationAbbr, YearStart
+UNION ALL
+SELECT 'topic_year', Topic, NULL, YearStart, count(DataValue), CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)
+FROM obs GROUP BY Topic, YearStart
+UNION ALL
+SELECT 'topic', Topic, NULL, NULL, count(DataValue), CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)
+FROM obs GROUP BY Topic
+UNION ALL
+SELECT 'all', NULL, NULL, NULL, count(DataValue), CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)
 FROM obs
-GROUP BY GROUPING SETS ((Topic, LocationAbbr, YearStart), (Topic, YearStart), (Topic), ())

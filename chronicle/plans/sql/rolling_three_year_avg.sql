@@ -1,17 +1,22 @@
 -- rolling_three_year_avg: Three-year trailing mean of raw values per state and topic.
+-- The window's raw values are pooled as per-year sums and counts; their ratio is the mean of the raw values.
 WITH obs AS (
-    SELECT YearStart, LocationID, LocationAbbr, LocationDesc, Topic, Question,
+    SELECT YearStart, Topic, LocationAbbr,
            CASE WHEN regexp_full_match(DataValue, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-              THEN TRY_CAST(trim(DataValue) AS DOUBLE) END AS DataValue,
-           StratificationCategory1, Stratification1
+              THEN TRY_CAST(trim(DataValue) AS DOUBLE) END AS DataValue
     FROM indicator_obs
 ),
-cells AS (
-    SELECT DISTINCT YearStart, Topic, LocationAbbr FROM obs WHERE YearStart IS NOT NULL
+per_year AS (
+    SELECT YearStart, Topic, LocationAbbr, sum(DataValue) AS s, count(DataValue) AS n
+    FROM obs
+    WHERE YearStart IS NOT NULL
+    GROUP BY YearStart, Topic, LocationAbbr
+),
+windowed AS (
+    SELECT YearStart, Topic, LocationAbbr, sum(s) OVER w AS s3, sum(n) OVER w AS n3
+    FROM per_year
+    WINDOW w AS (PARTITION BY Topic, LocationAbbr ORDER BY YearStart RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
 )
-SELECT c.YearStart, c.Topic, c.LocationAbbr, CAST(round(CAST(CAST(avg(o.DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS Avg3y, count(o.DataValue) AS RecordCount3y
-FROM cells c
-JOIN obs o
-  ON o.Topic IS NOT DISTINCT FROM c.Topic AND o.LocationAbbr IS NOT DISTINCT FROM c.LocationAbbr
- AND o.YearStart BETWEEN c.YearStart - 2 AND c.YearStart
-GROUP BY c.YearStart, c.Topic, c.LocationAbbr
+SELECT YearStart, Topic, LocationAbbr, CAST(round(CAST(CAST(CASE WHEN n3 > 0 THEN s3 / n3 END AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS Avg3y,
+       CAST(n3 AS BIGINT) AS RecordCount3y
+FROM windowed
