@@ -294,3 +294,17 @@ def test_duplicate_keys_tell_null_positions_apart(spark):
     )
     got = {r.k: (r.Rows, r.DistinctRows, r.DistinctValues) for r in duplicate_keys(df, ["k"], F.col("v")).collect()}
     assert got == {1: (3, 2, 1), None: (2, 2, 2)}
+
+
+def test_arrival_days_are_utc_whatever_the_session_time_zone(spark, sf0001):
+    from chronicle.plans import runs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(map(tuple, runs.updates_late_arrivals(spark, sf0001).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        other = sorted(map(tuple, runs.updates_late_arrivals(spark, sf0001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
