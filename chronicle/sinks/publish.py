@@ -69,9 +69,20 @@ class _Files:
         return out
 
     def remove_if_empty(self, p: str) -> None:
-        """Remove a folder only when it holds nothing (non-recursive delete)."""
-        if self.exists(p) and len(self.fs.listStatus(self.path(p))) == 0:
-            self.fs.delete(self.path(p), False)
+        """Remove a folder only when it holds nothing (non-recursive delete).
+
+        Another publisher may create its staging output in the folder between
+        the check and the delete; the file system then refuses the
+        non-recursive delete, which is the right outcome, so that refusal is
+        not an error.
+        """
+        try:
+            if self.exists(p) and len(self.fs.listStatus(self.path(p))) == 0:
+                self.fs.delete(self.path(p), False)
+        except Exception as exc:  # a Java IOException surfaces as a Py4J error
+            if self.exists(p) and len(self.fs.listStatus(self.path(p))) > 0:
+                return
+            raise exc
 
 
 def table_location(folder: str, name: str) -> str:
