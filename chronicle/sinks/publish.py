@@ -16,7 +16,9 @@ Readers therefore see the complete old rows or the complete new rows, never
 a mix.  All file operations go through the Hadoop ``FileSystem`` of the
 path, so any file system the cluster mounts works (HDFS, ABFS, GCS, local);
 on object stores without atomic rename the swap is a copy, which is still
-never a mix because the target is only written by the final rename.
+never a mix because the target is only written by the final rename.  One
+writer publishes a given table name at a time (different names may be
+published concurrently).
 """
 
 from __future__ import annotations
