@@ -8,6 +8,8 @@ space-separated word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,7 +166,7 @@ def label_variant_report(obs: DataFrame) -> DataFrame:
     return label_variants(obs, "StratificationCategory1", "Stratification1")
 
 
-def tables(obs: DataFrame, share=None) -> dict[str, DataFrame]:
+def tables(obs: DataFrame, share: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """The disparities job's published tables by name.
 
     ``share`` is part of the common job interface; these tables reuse no

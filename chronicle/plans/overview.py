@@ -6,6 +6,8 @@ Every function takes the nine-column analysis frame (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +102,7 @@ def fact_chronic_disease(obs: DataFrame) -> DataFrame:
     return observation_fact(obs)
 
 
-def tables(obs: DataFrame, share=None) -> dict[str, DataFrame]:
+def tables(obs: DataFrame, share: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """The overview job's published tables by name.
 
     ``share`` is part of the common job interface; these tables reuse no

@@ -10,6 +10,8 @@ from per-key moment summaries (see :mod:`chronicle.operators.association`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,7 +148,7 @@ def risk_key_coverage(obs: DataFrame) -> DataFrame:
     )
 
 
-def tables(obs: DataFrame, share=None) -> dict[str, DataFrame]:
+def tables(obs: DataFrame, share: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """The risk job's published tables by name.
 
     ``share`` (e.g. a persist) is applied to the per-key pair summaries,

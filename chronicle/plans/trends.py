@@ -7,6 +7,8 @@ number of series and years, not by the raw row count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from chronicle.operators.aggregates import (
@@ -103,7 +105,7 @@ def fact_national_trends(obs: DataFrame) -> DataFrame:
     )
 
 
-def tables(obs: DataFrame, share=None) -> dict[str, DataFrame]:
+def tables(obs: DataFrame, share: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """The trends job's published tables by name.
 
     ``share`` (e.g. a persist) is applied to the state-year aggregate and the
