@@ -308,3 +308,11 @@ def test_arrival_days_are_utc_whatever_the_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_exact_quantiles_without_values(spark):
+    from chronicle.operators.quantiles import exact_quantiles
+
+    df = spark.createDataFrame([("a", None), ("b", None)], "g string, v double")
+    out = exact_quantiles(df, ["g"], "v", [0.5], ["Median"])
+    assert out.columns == ["g", "Values", "Median"] and out.count() == 0
