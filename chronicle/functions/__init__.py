@@ -9,6 +9,7 @@ from chronicle.functions.columns import (
     parse_measure,
     round_half_up,
     safe_ratio,
+    strip_space,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "parse_measure",
     "round_half_up",
     "safe_ratio",
+    "strip_space",
 ]

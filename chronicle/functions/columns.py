@@ -32,6 +32,11 @@ def parse_measure(c: str | Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
+def strip_space(c: str | Column) -> Column:
+    """Remove leading and trailing white space of any kind (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+
+
 def round_half_up(c: str | Column, digits: int) -> Column:
     """Round half up on the decimal text of the double (Spark's ``round``)."""
     return F.round(col_of(c), digits)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronicle.functions import null_safe_equal, parse_measure
+from chronicle.functions import null_safe_equal, parse_measure, strip_space
 from chronicle.operators.quality import (
     deduplicate_keys,
     duplicate_keys,
@@ -83,7 +83,7 @@ def location_name_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def suppression_rate(raw: DataFrame) -> DataFrame:
-    suppressed = F.coalesce(F.trim(F.col("DataValueFootnoteSymbol")) == SUPPRESSION_SYMBOL, F.lit(False))
+    suppressed = F.coalesce(strip_space("DataValueFootnoteSymbol") == SUPPRESSION_SYMBOL, F.lit(False))
     return share_of_rows(raw, ["LocationAbbr", "Topic"], suppressed, "Rows", "SuppressedRows", "SuppressedPct")
 
 
