@@ -103,3 +103,56 @@ def test_exact_quantiles_equal_numpy(spark, rows, hot):
         assert got[k].Values == len(vals)
         for p, q in ((0.25, got[k].q1), (0.5, got[k].q2), (0.75, got[k].q3)):
             assert math.isclose(q, float(np.quantile(arr, p)), rel_tol=1e-12, abs_tol=1e-9)
+
+
+location_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(1, 4)),
+        st.one_of(st.none(), st.sampled_from(["Ab", "Aa", "B", "Abc", " Aa", "aa"])),
+        st.one_of(st.none(), st.sampled_from(["QA", "QB", "qa"])),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(location_rows)
+def test_best_location_record_equals_python_ranking(spark, rows):
+    from chronicle.operators.dimensions import best_location_record
+
+    df = spark.createDataFrame(rows, "LocationID long, LocationDesc string, LocationAbbr string")
+    got = {r.LocationID: (r.LocationDesc, r.StateAbbr) for r in best_location_record(df).collect()}
+    want = {}
+    for lid in {r[0] for r in rows if r[0] is not None}:
+        cand = [r for r in rows if r[0] == lid]
+        best = min(
+            cand,
+            key=lambda r: (r[1] is None, r[2] is None, -(len(r[1]) if r[1] else 0), r[1] or "", r[2] or ""),
+        )
+        want[str(lid)] = (best[1] if best[1] is not None else str(lid), best[2])
+    assert got == want
+
+
+series_rows = st.lists(
+    st.tuples(st.sampled_from(["T1", "T2", None]), st.integers(2010, 2016), st.one_of(st.none(), st.integers(0, 40).map(float))),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(series_rows)
+def test_year_over_year_change_equals_brute_force(spark, rows):
+    from chronicle.operators.aggregates import grouped_mean, previous_period_change, previous_row_change
+
+    df = spark.createDataFrame(rows, "Topic string, YearStart int, DataValue double")
+    yearly = grouped_mean(df, ["Topic", "YearStart"], mean_name="M")
+    by_row = {(r.Topic, r.YearStart): r.PrevYearPrevalence for r in previous_row_change(yearly, ["Topic"], "YearStart", "M").collect()}
+    by_year = {(r.Topic, r.YearStart): r.PrevYearPrevalence for r in previous_period_change(yearly, ["Topic"], "YearStart", "M").collect()}
+    means = {(r.Topic, r.YearStart): r.M for r in yearly.collect()}
+    for (topic, year), _ in means.items():
+        years = sorted(y for (t, y) in means if t == topic)
+        i = years.index(year)
+        assert by_row[(topic, year)] == (means[(topic, years[i - 1])] if i > 0 else None)
+        assert by_year[(topic, year)] == means.get((topic, year - 1))
