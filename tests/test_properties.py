@@ -156,3 +156,22 @@ def test_year_over_year_change_equals_brute_force(spark, rows):
         i = years.index(year)
         assert by_row[(topic, year)] == (means[(topic, years[i - 1])] if i > 0 else None)
         assert by_year[(topic, year)] == means.get((topic, year - 1))
+
+
+keyed = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.sampled_from(["x", "y"])), st.integers(0, 9)),
+    max_size=25,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(keyed, keyed)
+def test_fanout_left_join_equals_plain_left_join(spark, left_rows, right_rows):
+    from chronicle.operators.joins import fanout_left_join
+    from tests.compare import assert_same_rows
+
+    left = spark.createDataFrame(left_rows, "a int, b string, l int")
+    right = spark.createDataFrame(right_rows, "a int, b string, r int")
+    got = fanout_left_join(left, right, ["a", "b"]).toPandas()
+    want = left.join(right, ["a", "b"], "left").toPandas()
+    assert_same_rows(got, want)
