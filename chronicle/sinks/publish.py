@@ -58,17 +58,25 @@ class _Files:
         if not self.fs.rename(self.path(src), self.path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
-    def data_files(self, p: str) -> list[str]:
+    def has_data_file(self, p: str) -> bool:
+        """Whether ``p`` holds a data file (not ``_``/``.`` metadata), stopping at the first one.
+
+        Partition folders are searched depth-first, so a large partitioned
+        output is not listed in full on the driver.
+        """
         if not self.exists(p):
-            return []
-        out = []
-        for st in self.fs.listStatus(self.path(p)):
+            return False
+        folders = []
+        entries = self.fs.listStatusIterator(self.path(p))
+        while entries.hasNext():
+            st = entries.next()
             name = st.getPath().getName()
-            if st.isFile() and not name.startswith(("_", ".")):
-                out.append(name)
-            elif st.isDirectory() and not name.startswith(("_", ".")):
-                out.extend(f"{name}/{x}" for x in self.data_files(f"{p}/{name}"))
-        return out
+            if name.startswith(("_", ".")):
+                continue
+            if st.isFile():
+                return True
+            folders.append(f"{p}/{name}")
+        return any(self.has_data_file(f) for f in folders)
 
     def remove_if_empty(self, p: str) -> None:
         """Remove a folder only when it holds nothing (non-recursive delete).
@@ -126,7 +134,7 @@ def publish_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
 
-    if not files.data_files(staging):
+    if not files.has_data_file(staging):
         raise FileNotFoundError(f"no Parquet data file was written for table {name!r} in {staging}")
 
     if files.exists(target):
