@@ -47,18 +47,25 @@ class StagedInput:
             self._frame = parsed.persist()
             return self._frame
         self._path = f"{shared_dir(spark)}/chronicle/staged-input/{uuid.uuid4().hex}"
-        parsed.write.mode("errorifexists").parquet(self._path)
+        try:
+            parsed.write.mode("errorifexists").parquet(self._path)
+        except Exception:
+            self._remove_staged(spark)
+            raise
         self._frame = spark.read.schema(parsed.schema).parquet(self._path)
         return self._frame
 
+    def _remove_staged(self, spark: SparkSession) -> None:
+        """Delete the staged copy; the folder is this run's own (a fresh random name)."""
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self._path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
     def __exit__(self, *exc) -> None:
         if self.share == "persist" and self._frame is not None:
             self._frame.unpersist()
         if self._path is not None:
-            spark = self._frame.sparkSession
-            jvm = spark.sparkContext._jvm
-            p = jvm.org.apache.hadoop.fs.Path(self._path)
-            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+            self._remove_staged(self.raw.sparkSession)
 
 
 def run_jobs(
