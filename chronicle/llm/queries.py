@@ -11,6 +11,7 @@ from chronicle.llm.language_id import identify_languages
 from chronicle.llm.line_labels import judge_quality
 from chronicle.llm.near_duplicates import near_duplicate_classes
 from chronicle.llm.packing import pack_documents
+from chronicle.llm.passage_dedup import repeated_byte_digests
 from chronicle.llm.paths import table
 from chronicle.llm.secrets_scan import find_secrets
 from chronicle.llm.sharding import place_in_shards
@@ -60,3 +61,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the token ids of every document and of the bytes they decode to."""
     return encode_digests(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return repeated_byte_digests(table(spark, data_dir, "documents"))
