@@ -218,7 +218,7 @@ def near_duplicate_classes(documents: DataFrame, least_similarity: float = LEAST
 
     classes = buckets.select("node", F.col("node").alias("component")).distinct()
     spark = documents.sparkSession
-    links = tested = spark.createDataFrame([], "a long, b long")
+    tested = spark.createDataFrame([], "a long, b long")
     in_bucket = Window.partitionBy("band", "key").orderBy("node")
     while True:
         # One text of each class in a bucket meets the bucket's first one and the one before it.
@@ -232,9 +232,11 @@ def near_duplicate_classes(documents: DataFrame, least_similarity: float = LEAST
         tested = tested.unionByName(pairs)
         if found.isEmpty():
             break
-        links = links.unionByName(found)
-        joined = connected_components(links)
-        classes = buckets.select("node").distinct().join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")).checkpoint()
+        # The new links join whole classes.
+        of_a, of_b = (classes.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
+        joined = connected_components(found.join(of_a, "a").join(of_b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("lowest"))
+        classes = classes.join(joined, "component", "left").select("node", F.coalesce("lowest", "component").alias("component")).checkpoint()
 
     # Equal texts share a node, and the classes of nodes are those of their texts.
     member = signed.join(distinct.select("text_hash", "whole_hash", "node"), ["text_hash", "whole_hash"])
