@@ -35,6 +35,7 @@ _TIE_BITS = np.uint64(20)
 # A place is one number: 16 bits that tell apart texts with one id, 40 for the start, and 7 for how many more
 # strings the run has.
 _START_SHIFT, _TAG_SHIFT = 7, 47
+_NO_ID = 2**63 - 1
 _START_MASK = (1 << (_TAG_SHIFT - _START_SHIFT)) - 1
 
 
@@ -192,7 +193,7 @@ def _identified(documents: DataFrame, *columns: Column) -> DataFrame:
     """Rows with an id to sort by, those without one last, and a tag that tells texts with one id apart."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).alias("tag"), text.alias("text"), *columns
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).alias("tag"), text.alias("text"), *columns
     )
 
 
@@ -285,8 +286,9 @@ def repeated_byte_digests(documents: DataFrame) -> DataFrame:
     other texts of that id count as documents of their own.  An empty table gives no rows; other columns are
     ignored.
     """
-    texts = _identified(documents, F.col("doc_id").cast("long").alias("doc_id"))
-    found = texts.join(earlier_passages(documents).hint("shuffle_hash"), ["id", "tag"], "left").select("doc_id", "text", "cuts")
+    # The same columns as in the search for passages, so that both share one shuffle of the texts.
+    found = _identified(documents).join(earlier_passages(documents).hint("shuffle_hash"), ["id", "tag"], "left")
+    found = found.select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "text", "cuts")
     return found.mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
