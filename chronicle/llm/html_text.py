@@ -120,9 +120,10 @@ def main_text(html: str) -> str:
         reach = np.arange(-3, 4)
         kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
         ratio = np.array([len(t) for t in texts]) / np.maximum(1, tags)
-        smooth = np.convolve(ratio, kernel / kernel.sum())[3:-3]
         best = np.zeros(regions.max() + 1)
-        np.maximum.at(best, regions, smooth)
+        for region in np.unique(regions):  # a region's neighbours say nothing about it
+            own = ratio[regions == region]
+            best[region] = (np.convolve(own, kernel)[3:-3] / np.convolve(np.ones(len(own)), kernel)[3:-3]).max()
         texts = [t for t, b in zip(texts, best[regions]) if b >= CONTENT_SHARE * best.max()]
     return "\n".join(texts)
 
