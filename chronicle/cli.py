@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the runnable queries")
     g = sub.add_parser("gold", help="publish the gold tables")
-    g.add_argument("--data", required=True, help="folder holding indicator_obs.parquet")
+    g.add_argument("--data", required=True, help="folder holding indicator_obs.parquet, or a CSV delivery (a path ending in .csv)")
     g.add_argument("--out", required=True, help="folder to publish into")
     g.add_argument("--jobs", default=",".join(gold.JOBS), help="comma-separated subset of " + ",".join(gold.JOBS))
     g.add_argument("--compression", default="snappy")
@@ -74,7 +74,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if unknown:
             print(f"unknown jobs: {', '.join(unknown)}", file=sys.stderr)
             return 2
-        counts = gold.run_jobs(read_observations(spark, args.data), args.out, jobs, compression=args.compression)
+        if args.data.lower().endswith(".csv"):
+            counts = gold.csv_gold_run(spark, args.data, args.out, jobs, compression=args.compression)
+        else:
+            counts = gold.run_jobs(read_observations(spark, args.data), args.out, jobs, compression=args.compression)
         for row in counts.collect():
             print(f"{row.table_name}\t{row.row_count}")
         return 0

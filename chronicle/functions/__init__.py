@@ -2,11 +2,13 @@
 
 from chronicle.functions.columns import (
     col_of,
-    exact_in,
+    exact_total,
+    mean_half_up,
     normalize_label,
     null_safe_equal,
     null_safe_key_match,
     parse_measure,
+    ratio_half_up,
     round_half_up,
     safe_ratio,
     strip_space,
@@ -14,11 +16,13 @@ from chronicle.functions.columns import (
 
 __all__ = [
     "col_of",
-    "exact_in",
+    "exact_total",
+    "mean_half_up",
     "normalize_label",
     "null_safe_equal",
     "null_safe_key_match",
     "parse_measure",
+    "ratio_half_up",
     "round_half_up",
     "safe_ratio",
     "strip_space",

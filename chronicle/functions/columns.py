@@ -6,7 +6,7 @@ stay inside whole-stage code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,31 @@ def round_half_up(c: str | Column, digits: int) -> Column:
     return F.round(col_of(c), digits)
 
 
+def exact_total(value: str | Column) -> Column:
+    """Aggregate: the exact sum of a double column's decimal values; NULL if one has over six decimals or 18 digits before them."""
+    value = col_of(value)
+    decimal = value.try_cast("decimal(24,6)")
+    return F.when(F.bool_and(F.coalesce(decimal.cast("double") == value, value.isNull())), F.sum(decimal))
+
+
+def ratio_half_up(total: Column, n: Column, digits: int) -> Column:
+    """total / n rounded half up without an inexact step; total is a decimal, the result a double, NULL for n = 0."""
+    scale = 10**digits
+    n = n.cast("decimal(18,0)")
+    units = F.call_function("div", F.abs(total) * (2 * scale) + n, F.nullif(n * 2, F.lit(0).cast("decimal(18,0)")))
+    return F.when(total < 0, -units).otherwise(units).cast("double") / scale
+
+
+def mean_half_up(value: str | Column, digits: int) -> Column:
+    """Aggregate: the mean of the decimal values, rounded half up.
+
+    Doubles added up fall short of many exact ties, so the sum is a decimal one.  Only a group with values
+    that no decimal of six places holds uses the double mean.
+    """
+    exact = ratio_half_up(exact_total(value), F.count(col_of(value)), digits)
+    return F.coalesce(exact, round_half_up(F.avg(col_of(value)), digits))
+
+
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den, NULL when den is NULL or 0 (no error in ANSI mode)."""
     return F.try_divide(col_of(num), col_of(den))
@@ -56,11 +81,6 @@ def normalize_label(c: str | Column) -> Column:
     return F.initcap(F.trim(col_of(c)))
 
 
-def exact_in(c: str | Column, values: Iterable[str]) -> Column:
-    """Case-sensitive membership test; NULL never matches."""
-    return col_of(c).isin(list(values))
-
-
 def null_safe_key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition where every key part compares equal, NULL equal to NULL."""
     cond = None

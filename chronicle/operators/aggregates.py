@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronicle.functions import round_half_up, safe_ratio
+from chronicle.functions import exact_total, mean_half_up, ratio_half_up, round_half_up, safe_ratio
 
 
 def grouped_mean(
@@ -28,7 +28,7 @@ def grouped_mean(
     ``count_name`` adds the number of non-NULL values.  An all-NULL group has
     a NULL mean and a count of 0.
     """
-    aggs = [round_half_up(F.avg(value), digits).alias(mean_name)]
+    aggs = [mean_half_up(value, digits).alias(mean_name)]
     if count_name:
         aggs.append(F.count(value).alias(count_name))
     return df.groupBy(*keys).agg(*aggs)
@@ -109,7 +109,7 @@ def pivot_mean(
     """
     grouped = df.groupBy(*keys)
     pivoted = grouped.pivot(pivot_col, list(values)) if values is not None else grouped.pivot(pivot_col)
-    return pivoted.agg(round_half_up(F.avg(value), digits))
+    return pivoted.agg(mean_half_up(value, digits))
 
 
 def level_means(
@@ -122,23 +122,23 @@ def level_means(
     level_name: str = "Level",
     digits: int = 2,
 ) -> DataFrame:
-    """Means and counts at several grouping levels in one pass (GROUPING SETS).
+    """Means and counts at several grouping levels from one aggregate of the raw rows.
 
     ``levels`` maps a label to the keys grouped at that level; keys not
-    grouped at a level are NULL and the label tells them from NULL keys.
+    grouped at a level are NULL and the label tells them from NULL keys.  A
+    level without keys is one row, also for an empty input.
     """
-    sets = [[F.col(k) for k in ks] for ks in levels.values()]
-    label: Column | None = None
-    for name, ks in levels.items():
-        bits = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in ks)
-        cond = F.col("_gid") == bits
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    agg = df.groupingSets(sets, *all_keys).agg(
-        F.count(value).alias(records_name),
-        round_half_up(F.avg(value), digits).alias(mean_name),
-        F.grouping_id(*all_keys).alias("_gid"),
-    )
-    return agg.withColumn(level_name, label).drop("_gid")
+    fine = df.groupBy(*all_keys).agg(F.count(value).alias("_n"), exact_total(value).alias("_exact"), F.sum(value).alias("_sum"))
+    n = F.coalesce(F.sum("_n"), F.lit(0))
+    exact = F.when(F.bool_and(F.col("_exact").isNotNull() | (F.col("_n") == 0)), F.sum("_exact"))
+    mean = F.coalesce(ratio_half_up(exact, n, digits), round_half_up(F.try_divide(F.sum("_sum"), n), digits))
+    out = None
+    for name, keys in levels.items():
+        level = fine.groupBy(*keys).agg(n.cast("long").alias(records_name), mean.alias(mean_name))
+        columns = [F.col(k) if k in keys else F.lit(None).cast(df.schema[k].dataType).alias(k) for k in all_keys]
+        level = level.select(*columns, records_name, mean_name, F.lit(name).alias(level_name))
+        out = level if out is None else out.unionByName(level)
+    return out
 
 
 def distinct_with_null_count(df: DataFrame, column: str, name: str) -> DataFrame:

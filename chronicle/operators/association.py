@@ -187,39 +187,19 @@ def least_squares(stats: DataFrame) -> list[Column]:
     return [slope.alias("Slope"), intercept.alias("Intercept"), r2.alias("RSquared")]
 
 
-# A key whose pair count exceeds this is split over several tasks.
-HOT_KEY_PAIRS = 2_000_000
-# At most this many keys are salted: a key counts as hot only above this
-# share of all pairs, so the broadcast list of hot keys is bounded by it.
-MAX_HOT_KEYS = 10_000
+# Rows of one key on either side that one task pairs with as many of the other side.
+CHUNK_ROWS = 1400
 
 
-def hot_keys(
-    risk: DataFrame,
-    condition: DataFrame,
-    key: Sequence[str],
-    hot_pairs: int = HOT_KEY_PAIRS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """Keys whose cross product is large, with the number of salt buckets for each.
-
-    A key is hot when its pair count exceeds ``hot_pairs`` and is more than
-    ``1 / max_hot_keys`` of all pairs; the second test bounds the number of
-    hot keys by ``max_hot_keys`` whatever the data, which is what makes the
-    result safe to broadcast.  Buckets = pairs / ``hot_pairs`` (rounded up),
-    at most the key's condition rows.
-    """
+def pair_grid(risk: DataFrame, condition: DataFrame, key: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """For each key on both sides, into how many chunks its risk and its condition rows are cut."""
     key = list(key)
-    nr = risk.where(_not_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_nr"))
-    nc = condition.where(_not_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_nc"))
-    per_key = nr.join(nc, key, "inner").withColumn("_pairs", F.col("_nr") * F.col("_nc"))
-    total = per_key.agg(F.sum("_pairs").alias("t")).select("t").scalar()
-    return per_key.where(
-        (F.col("_pairs") > hot_pairs) & (F.col("_pairs") * max_hot_keys > total)
-    ).select(
-        *key,
-        F.least(F.col("_nc"), F.ceil(F.col("_pairs") / hot_pairs)).cast("int").alias("_buckets"),
-    )
+
+    def chunks(side: DataFrame, name: str) -> DataFrame:
+        n = F.ceil(F.count(F.lit(1)) / chunk_rows).cast("int")
+        return side.where(_not_null(key)).groupBy(*key).agg(n.alias(name))
+
+    return chunks(risk, "_rn").join(chunks(condition, "_cn"), key, "inner")
 
 
 def paired_rows(
@@ -228,36 +208,29 @@ def paired_rows(
     key: Sequence[str],
     risk_cols: Sequence[str],
     condition_cols: Sequence[str],
-    hot_pairs: int = HOT_KEY_PAIRS,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Every condition row with every risk row of equal, non-NULL key.
 
-    An equi-join on (key, salt).  Keys outside :func:`hot_keys` get salt 0
-    on both sides, which is the plain join.  For a hot key, its condition
-    rows are spread over its buckets at random and its risk rows are copied
-    once per bucket, so the key's cross product is built by that many tasks
-    and still holds every pair exactly once.  The hot-key list is
-    broadcast; its size is bounded by ``max_hot_keys``.
+    Each key's pairs form a grid of chunks: a row belongs to one chunk of its
+    own side, by a hash of the row, and is copied once for each chunk of the
+    other side.  So every pair meets in exactly one cell, a cell holds about
+    ``chunk_rows`` squared pairs however frequent its key is, and a repeated
+    task deals the rows out as before.
     """
     key = list(key)
-    hot = F.broadcast(hot_keys(risk, condition, key, hot_pairs, max_hot_keys))
-    cond = condition.where(_not_null(key)).join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-            F.floor(F.rand(17) * F.col("_buckets")).cast("int")
-        ),
-    )
-    rsk = risk.where(_not_null(key)).join(hot, key, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_buckets").isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col("_buckets") - 1)
-            )
-        ),
-    )
+    grid = pair_grid(risk, condition, key, chunk_rows)
+
+    def dealt(side: DataFrame, own: str, own_n: str, other: str, other_n: str) -> DataFrame:
+        chunk = F.pmod(F.xxhash64(*side.columns), F.col(own_n)).cast("int")
+        return (
+            side.where(_not_null(key))
+            .join(grid, key, "inner")
+            .select(*side.columns, chunk.alias(own), F.explode(F.sequence(F.lit(0), F.col(other_n) - 1)).alias(other))
+        )
+
     return (
-        cond.drop("_buckets")
-        .join(rsk.drop("_buckets"), [*key, "_salt"], "inner")
+        dealt(condition, "_c", "_cn", "_r", "_rn")
+        .join(dealt(risk, "_r", "_rn", "_c", "_cn"), [*key, "_r", "_c"], "inner")
         .select(*key, *risk_cols, *condition_cols)
     )

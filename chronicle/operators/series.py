@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronicle.functions import null_safe_equal, round_half_up
+from chronicle.functions import exact_total, null_safe_equal, ratio_half_up, round_half_up
 
 
 def rank_within(
@@ -95,15 +95,16 @@ def trailing_window_mean(
     per = (
         df.where(F.col(period).isNotNull())
         .groupBy(*series, period)
-        .agg(F.sum(value).alias("_s"), F.count(value).alias("_n"))
+        .agg(F.sum(value).alias("_s"), exact_total(value).alias("_e"), F.count(value).alias("_n"))
     )
     w = Window.partitionBy(*series).orderBy(period).rangeBetween(-(periods - 1), 0)
     s = F.sum("_s").over(w)
     n = F.sum("_n").over(w)
+    exact = F.when(F.min(F.col("_e").isNotNull() | (F.col("_n") == 0)).over(w), F.sum("_e").over(w))
     return per.select(
         period,
         *series,
-        round_half_up(F.when(n > 0, s / n), digits).alias(mean_name),
+        F.coalesce(ratio_half_up(exact, n, digits), round_half_up(F.when(n > 0, s / n), digits)).alias(mean_name),
         n.cast("long").alias(count_name),
     )
 

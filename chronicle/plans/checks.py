@@ -128,6 +128,14 @@ def topic_question_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def supported_pair_count(risk_side: DataFrame, condition_side: DataFrame) -> DataFrame:
+    """Pairs per (state, risk topic, condition topic) with enough support, counted row by row without pairing."""
+    per_key = risk_side.groupBy(*risk.PAIR_KEY, "RiskTopic").agg(F.count(F.lit(1)).alias("n"))
+    met = condition_side.join(per_key, risk.PAIR_KEY, "inner")
+    groups = met.groupBy(*risk.SUPPORT_GROUP).agg(F.sum("n").alias("pairs"))
+    return groups.where(F.col("pairs") >= risk.MIN_PAIRS_PER_STATE)
+
+
 def gold_count_reconciliation(raw: DataFrame) -> DataFrame:
     """Five count invariants between the raw input and the published tables."""
     obs = ingest(raw)
@@ -138,7 +146,7 @@ def gold_count_reconciliation(raw: DataFrame) -> DataFrame:
 
     input_rows = scalar(obs, F.count(F.lit(1)))
     value_rows = scalar(obs, F.count("DataValue"))
-    pairs = risk.fact_risk_condition_pairs(obs)
+    pair_rows = supported_pair_count(risk.risk_rows(obs), risk.condition_rows(obs))
     joined_rows = (
         risk.quality_risk_join_report(obs).where(F.col("Metric") == "joined_rows").select("Value").scalar()
     )
@@ -147,7 +155,7 @@ def gold_count_reconciliation(raw: DataFrame) -> DataFrame:
         ("fact_rows", value_rows, scalar(overview.fact_chronic_disease(obs), F.count(F.lit(1)))),
         ("state_records", value_rows, scalar(trends.state_yearly_avg(obs), F.sum("RecordCount"))),
         ("national_records", value_rows, scalar(trends.fact_national_trends(obs), F.sum("TotalRecords"))),
-        ("pair_rows", scalar(pairs, F.count(F.lit(1))), joined_rows),
+        ("pair_rows", scalar(pair_rows, F.sum("pairs")), joined_rows),
     ]
     rows = [
         F.struct(

@@ -10,16 +10,21 @@ made by the same run.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from chronicle.plans import disparities, overview, risk, trends
 from chronicle.session import shared_dir
-from chronicle.sinks import publish_tables, published_counts
-from chronicle.sources import ingest, read_observations
+from chronicle.sinks import publish_tables, published_counts, tidy_staging
+from chronicle.schema import ANALYSIS_SCHEMA, OBSERVATION_SCHEMA
+from chronicle.sources import ingest, read_csv_delivery, read_observations
+
+# The delivered columns that the jobs need.
+ANALYSIS_INPUT = T.StructType([OBSERVATION_SCHEMA[f.name] for f in ANALYSIS_SCHEMA.fields])
 
 TableBuilder = Callable[..., dict[str, DataFrame]]
 
@@ -32,40 +37,34 @@ JOBS: dict[str, TableBuilder] = {
 
 
 class StagedInput:
-    """Context manager: the parsed observation frame written once to shared storage."""
+    """Context manager: the parsed observation frame written once to shared storage.
+
+    The copy is named after the folder that the run publishes into, so a run
+    that was stopped is tidied up by its repetition.
+    """
 
-    def __init__(self, raw: DataFrame, share: str = "table"):
+    def __init__(self, raw: DataFrame, output_dir: str):
         self.raw = raw
-        self.share = share
-        self._path: str | None = None
-        self._frame: DataFrame | None = None
+        name = hashlib.sha256(output_dir.rstrip("/").encode()).hexdigest()[:32]
+        self._path = f"{shared_dir(raw.sparkSession)}/chronicle/staged-input/{name}"
 
     def __enter__(self) -> DataFrame:
         parsed = ingest(self.raw)
-        spark = parsed.sparkSession
-        if self.share == "persist":
-            self._frame = parsed.persist()
-            return self._frame
-        self._path = f"{shared_dir(spark)}/chronicle/staged-input/{uuid.uuid4().hex}"
         try:
-            parsed.write.mode("errorifexists").parquet(self._path)
+            parsed.write.mode("overwrite").parquet(self._path)
         except Exception:
-            self._remove_staged(spark)
+            self._remove()
             raise
-        self._frame = spark.read.schema(parsed.schema).parquet(self._path)
-        return self._frame
+        return parsed.sparkSession.read.schema(parsed.schema).parquet(self._path)
 
-    def _remove_staged(self, spark: SparkSession) -> None:
-        """Delete the staged copy; the folder is this run's own (a fresh random name)."""
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self._path)
+    def _remove(self) -> None:
+        """Delete the staged copy, which this run wrote."""
+        spark = self.raw.sparkSession
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
         p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
     def __exit__(self, *exc) -> None:
-        if self.share == "persist" and self._frame is not None:
-            self._frame.unpersist()
-        if self._path is not None:
-            self._remove_staged(self.raw.sparkSession)
+        self._remove()
 
 
 def run_jobs(
@@ -73,7 +72,6 @@ def run_jobs(
     output_dir: str,
     jobs: list[str],
     compression: str = "snappy",
-    share: str = "table",
     parallelism: int = 4,
 ) -> DataFrame:
     """Build and publish the tables of ``jobs`` from one read of ``raw``.
@@ -86,7 +84,7 @@ def run_jobs(
     removed.
     """
     spark = raw.sparkSession
-    with StagedInput(raw, share) as obs:
+    with StagedInput(raw, output_dir) as obs:
 
         def one(job: str) -> list[str]:
             # Intermediates that several of the job's tables reuse are kept
@@ -100,7 +98,7 @@ def run_jobs(
 
             try:
                 tables = JOBS[job](obs, share)
-                publish_tables(tables, output_dir, compression=compression, parallelism=2)
+                publish_tables(tables, output_dir, compression=compression, parallelism=2, tidy=False)
             finally:
                 for df in kept:
                     df.unpersist()
@@ -108,9 +106,21 @@ def run_jobs(
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             names = [n for published in pool.map(one, jobs) for n in published]
+    tidy_staging(spark, output_dir)
     return published_counts(spark, output_dir, names)
 
 
+def csv_gold_run(spark: SparkSession, csv_path: str, output_dir: str, jobs: list[str] | None = None, **kw) -> DataFrame:
+    """The gold tables from the source's CSV delivery.
+
+    Malformed records feed no table; their text is written unchanged to
+    ``<output_dir>/malformed_records``.
+    """
+    rows, malformed = read_csv_delivery(spark, csv_path, ANALYSIS_INPUT)
+    malformed.write.mode("overwrite").text(f"{output_dir.rstrip('/')}/malformed_records")
+    return run_jobs(rows, output_dir, jobs or list(JOBS), **kw)
+
+
 def gold_publish_run(spark: SparkSession, data_dir: str, output_dir: str, **kw) -> DataFrame:
     """All fifteen gold tables from one read of the raw observations."""
     return run_jobs(read_observations(spark, data_dir), output_dir, list(JOBS), **kw)

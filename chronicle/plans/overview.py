@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronicle.functions import round_half_up
+from chronicle.functions import mean_half_up, round_half_up
 from chronicle.operators.aggregates import grouped_mean
 from chronicle.operators.dimensions import (
     best_location_record,
@@ -55,7 +55,7 @@ def fact_county_prevalance(obs: DataFrame) -> DataFrame:
     out (one completeness row per key; NULL keys get NULL figures).
     """
     fine = obs.groupBy(*LOCATION_STATE_TOPIC).agg(
-        round_half_up(F.avg("DataValue"), 2).alias("AvgPrevalance"),
+        mean_half_up("DataValue", 2).alias("AvgPrevalance"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("DataValue").isNull()).alias("_missing"),
     )

@@ -76,15 +76,17 @@ def fact_risk_condition_pairs(
     """Pairs of groups with enough support, each with its group's pair count.
 
     The support of every (state, risk topic, condition topic) group comes
-    from the per-key summaries, with no pair built; it holds one row per
-    group, so once its size is known at run time AQE broadcasts it into the
-    final join instead of shuffling the pairs a second time.
+    from the per-key summaries, with no pair built.  Each condition row takes
+    along the counts of its state and topic by risk topic, so the pairs are
+    filtered where they are made and never shuffled.
     """
     support = kept_groups(moments if moments is not None else pair_moments(obs), min_pairs)
-    pairs = risk_condition_join(obs)
-    return pairs.join(support, SUPPORT_GROUP, "inner").select(
-        *PAIR_KEY, *RISK_COLS, *CONDITION_COLS, "StatePairCount"
-    )
+    by_risk = F.collect_list(F.struct("RiskTopic", "StatePairCount"))  # one entry per risk topic
+    support = support.groupBy("LocationAbbr", "ConditionTopic").agg(by_risk.alias("_support"))
+    supported = condition_rows(obs).join(support, ["LocationAbbr", "ConditionTopic"], "inner")
+    pairs = paired_rows(risk_rows(obs), supported, PAIR_KEY, RISK_COLS, [*CONDITION_COLS, "_support"])
+    count = F.element_at(F.map_from_entries("_support"), F.col("RiskTopic"))
+    return pairs.select(*PAIR_KEY, *RISK_COLS, *CONDITION_COLS, count.alias("StatePairCount")).where(F.col("StatePairCount").isNotNull())
 
 
 def risk_condition_correlation(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chronicle.plans import analytics, checks, disparities, gold, overview, revisions, risk, trends
 from chronicle.schema import CATALOG_SCHEMA
 from chronicle.session import shared_dir
-from chronicle.sinks import publish_partitioned, publish_table, read_published
+from chronicle.sinks import publish_partitioned, publish_table, read_partitioned, read_published
 from chronicle.sources import (
     analysis_frame,
     read_catalog,
@@ -331,7 +331,7 @@ def fact_partitioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = output_folder(spark, "partitioned", data_dir)
     fact = overview.fact_chronic_disease(_obs(spark, data_dir))
     publish_partitioned(fact, folder, "fact_chronic_disease", ["Year", "Topic"])
-    back = read_published(spark, folder, "fact_chronic_disease", fact.schema)
+    back = read_partitioned(spark, folder, "fact_chronic_disease", fact.schema, ["Year", "Topic"])
     return back.groupBy("Year", "Topic").agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -7,7 +7,7 @@ WITH obs AS (
     FROM indicator_obs
 ),
 yearly AS (
-    SELECT YearStart, Topic, LocationAbbr, CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS YearlyAvgPrevalence,
+    SELECT YearStart, Topic, LocationAbbr, CAST(sign(sum(DataValue)) * ((200 * abs(sum(CAST(round(DataValue * 1000000) AS HUGEINT))) + 1000000 * count(DataValue)) // (2000000 * count(DataValue))) AS DOUBLE) / 100 AS YearlyAvgPrevalence,
            count(DataValue) AS RecordCount
     FROM obs
     GROUP BY YearStart, Topic, LocationAbbr

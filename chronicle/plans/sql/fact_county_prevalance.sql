@@ -14,7 +14,7 @@ missing AS (
     GROUP BY LocationID, Topic
 ),
 prev AS (
-    SELECT LocationDesc, LocationID, LocationAbbr, Topic, CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS AvgPrevalance
+    SELECT LocationDesc, LocationID, LocationAbbr, Topic, CAST(sign(sum(DataValue)) * ((200 * abs(sum(CAST(round(DataValue * 1000000) AS HUGEINT))) + 1000000 * count(DataValue)) // (2000000 * count(DataValue))) AS DOUBLE) / 100 AS AvgPrevalance
     FROM obs
     GROUP BY LocationDesc, LocationID, LocationAbbr, Topic
 )

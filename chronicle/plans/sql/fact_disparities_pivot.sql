@@ -15,9 +15,10 @@ demo AS (
 PIVOT (
     SELECT Topic, LocationAbbr, YearStart,
            concat_ws('_', array_to_string(list_transform(string_split(trim(StratificationCategory), ' '), lambda w: concat(upper(w[1]), lower(w[2:]))), ' '), array_to_string(list_transform(string_split(trim(Stratification), ' '), lambda w: concat(upper(w[1]), lower(w[2:]))), ' ')) AS PivotCol,
-           DataValue
+           CAST(sign(sum(DataValue)) * ((200 * abs(sum(CAST(round(DataValue * 1000000) AS HUGEINT))) + 1000000 * count(DataValue)) // (2000000 * count(DataValue))) AS DOUBLE) / 100 AS Mean
     FROM demo
+    GROUP BY ALL
 )
 ON PivotCol
-USING CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)
+USING first(Mean)
 GROUP BY Topic, LocationAbbr, YearStart

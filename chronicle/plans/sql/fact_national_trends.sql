@@ -7,7 +7,7 @@ WITH obs AS (
     FROM indicator_obs
 ),
 national AS (
-    SELECT YearStart, Topic, CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS NationalAvgPrevalence, count(DataValue) AS TotalRecords
+    SELECT YearStart, Topic, CAST(sign(sum(DataValue)) * ((200 * abs(sum(CAST(round(DataValue * 1000000) AS HUGEINT))) + 1000000 * count(DataValue)) // (2000000 * count(DataValue))) AS DOUBLE) / 100 AS NationalAvgPrevalence, count(DataValue) AS TotalRecords
     FROM obs
     GROUP BY YearStart, Topic
 ),

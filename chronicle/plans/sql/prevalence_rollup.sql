@@ -6,14 +6,14 @@ WITH obs AS (
     FROM indicator_obs
 )
 SELECT 'topic_state_year' AS Level, Topic, LocationAbbr, YearStart,
-       count(DataValue) AS Records, CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS MeanValue
+       count(DataValue) AS Records, CAST(sign(sum(DataValue)) * ((200 * abs(sum(CAST(round(DataValue * 1000000) AS HUGEINT))) + 1000000 * count(DataValue)) // (2000000 * count(DataValue))) AS DOUBLE) / 100 AS MeanValue
 FROM obs GROUP BY Topic, LocationAbbr, YearStart
 UNION ALL
-SELECT 'topic_year', Topic, NULL, YearStart, count(DataValue), CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)
+SELECT 'topic_year', Topic, NULL, YearStart, count(DataValue), CAST(sign(sum(DataValue)) * ((200 * abs(sum(CAST(round(DataValue * 1000000) AS HUGEINT))) + 1000000 * count(DataValue)) // (2000000 * count(DataValue))) AS DOUBLE) / 100
 FROM obs GROUP BY Topic, YearStart
 UNION ALL
-SELECT 'topic', Topic, NULL, NULL, count(DataValue), CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)
+SELECT 'topic', Topic, NULL, NULL, count(DataValue), CAST(sign(sum(DataValue)) * ((200 * abs(sum(CAST(round(DataValue * 1000000) AS HUGEINT))) + 1000000 * count(DataValue)) // (2000000 * count(DataValue))) AS DOUBLE) / 100
 FROM obs GROUP BY Topic
 UNION ALL
-SELECT 'all', NULL, NULL, NULL, count(DataValue), CAST(round(CAST(CAST(avg(DataValue) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)
+SELECT 'all', NULL, NULL, NULL, count(DataValue), CAST(sign(sum(DataValue)) * ((200 * abs(sum(CAST(round(DataValue * 1000000) AS HUGEINT))) + 1000000 * count(DataValue)) // (2000000 * count(DataValue))) AS DOUBLE) / 100
 FROM obs

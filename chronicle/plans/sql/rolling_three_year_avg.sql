@@ -7,7 +7,7 @@ WITH obs AS (
     FROM indicator_obs
 ),
 per_year AS (
-    SELECT YearStart, Topic, LocationAbbr, sum(DataValue) AS s, count(DataValue) AS n
+    SELECT YearStart, Topic, LocationAbbr, sum(CAST(round(DataValue * 1000000) AS HUGEINT)) AS s, count(DataValue) AS n
     FROM obs
     WHERE YearStart IS NOT NULL
     GROUP BY YearStart, Topic, LocationAbbr
@@ -17,6 +17,6 @@ windowed AS (
     FROM per_year
     WINDOW w AS (PARTITION BY Topic, LocationAbbr ORDER BY YearStart RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
 )
-SELECT YearStart, Topic, LocationAbbr, CAST(round(CAST(CAST(CASE WHEN n3 > 0 THEN s3 / n3 END AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS Avg3y,
+SELECT YearStart, Topic, LocationAbbr, CAST(sign(s3) * ((200 * abs(s3) + 1000000 * n3) // (2000000 * n3)) AS DOUBLE) / 100 AS Avg3y,
        CAST(n3 AS BIGINT) AS RecordCount3y
 FROM windowed

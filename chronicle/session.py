@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,7 +40,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
-
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the shared directory for one run's output."""
-    return f"{shared_dir(spark)}/chronicle/{purpose}/{uuid.uuid4().hex}"

@@ -5,8 +5,10 @@ from chronicle.sinks.publish import (
     publish_table,
     publish_tables,
     published_counts,
+    read_partitioned,
     read_published,
     table_location,
+    tidy_staging,
 )
 
 __all__ = [
@@ -14,6 +16,8 @@ __all__ = [
     "publish_table",
     "publish_tables",
     "published_counts",
+    "read_partitioned",
     "read_published",
     "table_location",
+    "tidy_staging",
 ]

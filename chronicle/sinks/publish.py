@@ -28,12 +28,15 @@ import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STAGING = "_staging"
 REPLACED = "_replaced"
+# Stands for an empty text in the name of a partition folder.
+EMPTY_TEXT = "__EMPTY_TEXT__"
 
 
 class _Files:
@@ -79,20 +82,13 @@ class _Files:
         return any(self.has_data_file(f) for f in folders)
 
     def remove_if_empty(self, p: str) -> None:
-        """Remove a folder only when it holds nothing (non-recursive delete).
-
-        Another publisher may create its staging output in the folder between
-        the check and the delete; the file system then refuses the
-        non-recursive delete, which is the right outcome, so that refusal is
-        not an error.
-        """
+        """Remove a folder only when it holds nothing; it may be gone, or in use again, by then."""
         try:
-            if self.exists(p) and len(self.fs.listStatus(self.path(p))) == 0:
+            if len(self.fs.listStatus(self.path(p))) == 0:
                 self.fs.delete(self.path(p), False)
-        except Exception as exc:  # a Java IOException surfaces as a Py4J error
-            if self.exists(p) and len(self.fs.listStatus(self.path(p))) > 0:
-                return
-            raise exc
+        except Py4JJavaError as exc:
+            if self.exists(p) and len(self.fs.listStatus(self.path(p))) == 0:
+                raise exc
 
 
 def table_location(folder: str, name: str) -> str:
@@ -104,20 +100,15 @@ def publish_table(
     folder: str,
     name: str,
     compression: str = "snappy",
-    single_file: bool = False,
     partition_by: Sequence[str] | None = None,
     tidy: bool = True,
-    rebalance: bool = False,
 ) -> str:
     """Write ``df`` as ``<folder>/<name>.parquet``, replacing any earlier output whole.
 
-    ``single_file`` coalesces to one task first; use it only for small
-    tables, since the whole last stage then runs in one task.  Raises
-    ``FileNotFoundError`` when the write produced no data file.  ``tidy``
-    removes the staging folder when it is left empty.  ``rebalance`` first
-    shuffles rows by the partition columns (AQE splits a skewed value), which
-    pays for many-valued partition columns by writing few files per value;
-    it costs a full shuffle, so it is off by default.
+    Raises ``FileNotFoundError`` when the write produced no data file; a
+    partitioned table without rows has none and is published empty.  If the
+    new output cannot be moved in, the old one is moved back first.  ``tidy``
+    removes the staging folder when it is left empty.
     """
     spark = df.sparkSession
     folder = folder.rstrip("/")
@@ -126,23 +117,26 @@ def publish_table(
     staging_root = f"{folder}/{STAGING}"
     staging = f"{staging_root}/{name}.parquet"
 
-    out = df.coalesce(1) if single_file else df
-    if partition_by and rebalance and not single_file:
-        out = out.hint("rebalance", *partition_by)
-    writer = out.write.mode("overwrite").option("compression", compression)
+    writer = df.write.mode("overwrite").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
 
-    if not files.has_data_file(staging):
+    if not files.has_data_file(staging) and not (partition_by and files.exists(staging)):
         raise FileNotFoundError(f"no Parquet data file was written for table {name!r} in {staging}")
 
+    aside = None
     if files.exists(target):
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-        aside_dir = f"{folder}/{REPLACED}/{name}"
-        files.mkdirs(aside_dir)
-        files.rename(target, f"{aside_dir}/{stamp}.parquet")
-    files.rename(staging, target)
+        files.mkdirs(f"{folder}/{REPLACED}/{name}")
+        aside = f"{folder}/{REPLACED}/{name}/{stamp}.parquet"
+        files.rename(target, aside)
+    try:
+        files.rename(staging, target)
+    except Exception:
+        if aside is not None and not files.exists(target):
+            files.rename(aside, target)
+        raise
     if tidy:
         files.remove_if_empty(staging_root)
     return target
@@ -163,10 +157,13 @@ def publish_partitioned(
     commit.  Rows are first rebalanced by the partition columns so each
     partition gets few files (AQE splits a skewed value over several tasks);
     without it every task would write a file into every partition it meets.
+    A folder cannot be named by an empty text, so that one is written as
+    ``EMPTY_TEXT``; :func:`read_partitioned` turns it back.
     """
     target = table_location(folder, name)
+    folders = df.withColumns({c: F.when(F.col(c) == "", EMPTY_TEXT).otherwise(F.col(c)) for c in _text_columns(df.schema, partition_by)})
     (
-        df.hint("rebalance", *partition_by)
+        folders.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
@@ -181,6 +178,16 @@ def read_published(spark: SparkSession, folder: str, name: str, schema: T.Struct
     return reader.parquet(table_location(folder, name))
 
 
+def _text_columns(schema: T.StructType, names: Iterable[str]) -> list[str]:
+    return [c for c in names if isinstance(schema[c].dataType, T.StringType)]
+
+
+def read_partitioned(spark: SparkSession, folder: str, name: str, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of :func:`publish_partitioned`, empty texts in partition columns included."""
+    back = read_published(spark, folder, name, schema)
+    return back.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in _text_columns(schema, partition_by)}).select(*schema.names)
+
+
 def published_counts(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
     """(table_name, row_count) of published tables, read back from their outputs."""
     frames = [
@@ -195,30 +202,34 @@ def published_counts(spark: SparkSession, folder: str, names: Iterable[str]) ->
     return out
 
 
+def tidy_staging(spark: SparkSession, folder: str) -> None:
+    """Remove the folder's staging area if nothing is left in it."""
+    _Files(spark, folder).remove_if_empty(f"{folder.rstrip('/')}/{STAGING}")
+
+
 def publish_tables(
     tables: dict[str, DataFrame],
     folder: str,
     compression: str = "snappy",
     parallelism: int = 4,
-    single_file: Iterable[str] = (),
+    tidy: bool = True,
 ) -> DataFrame:
     """Publish the tables and return their read-back row counts.
 
     Up to ``parallelism`` tables are written at once: each write is its own
     Spark job, submitted from its own thread, so small tables fill the
     cluster's idle slots instead of queueing behind large ones.  Every table
-    is still replaced whole on its own.  Tables named in ``single_file`` are
-    written as one file, which keeps a sorted table's order for readers; use
-    it only for tables whose size is bounded (aggregates).
+    is still replaced whole on its own.  Runs that publish into one folder at
+    the same time leave ``tidy`` off and call :func:`tidy_staging` at the end.
     """
-    single = set(single_file)
 
     def one(item: tuple[str, DataFrame]) -> str:
         name, df = item
-        return publish_table(df, folder, name, compression=compression, single_file=name in single, tidy=False)
+        return publish_table(df, folder, name, compression=compression, tidy=False)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(one, tables.items()))
     spark = next(iter(tables.values())).sparkSession
-    _Files(spark, folder).remove_if_empty(f"{folder.rstrip('/')}/{STAGING}")
+    if tidy:
+        tidy_staging(spark, folder)
     return published_counts(spark, folder, list(tables))

@@ -4,6 +4,7 @@ from chronicle.sources.tables import (
     analysis_frame,
     ingest,
     read_catalog,
+    read_csv_delivery,
     read_locations,
     read_observations,
     read_table,
@@ -15,6 +16,7 @@ __all__ = [
     "analysis_frame",
     "ingest",
     "read_catalog",
+    "read_csv_delivery",
     "read_locations",
     "read_observations",
     "read_table",

@@ -32,18 +32,45 @@ def read_table(
     ``fmt`` defaults to the file extension (``.csv`` -> CSV, else Parquet).
     """
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        # The source quotes fields holding commas; an empty field is NULL.
-        # Text keeps its spaces (they are part of the source's spellings).
-        return (
-            reader.option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    return reader.format(fmt).load(path)
+        return read_csv_delivery(spark, path, schema)[0]
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def read_csv_delivery(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Rows of a CSV delivery, and the text of its malformed records.
+
+    Columns are found by the names in the header, in any order; others are
+    ignored, and a missing one raises ``ValueError``.  Quotes inside a quoted
+    text are doubled, an empty field is NULL, and spaces are kept.  A record
+    is malformed if its number of fields differs from the header's, or if a
+    whole-number column holds anything else.  ``multi_line`` accepts line
+    breaks inside quotes; it is off by default, as Spark then reads each file
+    in one task.
+    """
+    quoting = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+    quoting["nullValue"] = "\0"  # what an empty field becomes; a quoted empty text stays one
+    names = spark.read.options(**quoting, header=True, enforceSchema=False).csv(path).columns
+    if missing := [f.name for f in schema.fields if f.name not in names]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    # Every field comes as text first; the last column gets records of another length.
+    texts = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))] + [T.StructField("wrong", T.StringType())])
+    quoting["columnNameOfCorruptRecord"] = "wrong"
+    if multi_line:
+        found = spark.read.schema(texts).options(**quoting, header=True, multiLine=True).csv(path)
+        found = found.select(F.struct(*texts.names).alias("row")).withColumn("value", F.coalesce("row.wrong", F.to_csv(F.col("row").dropFields("wrong"), quoting)))
+    else:
+        lines = spark.read.text(path)
+        header = lines.first()  # every file of a delivery starts with it
+        lines = lines.where(F.col("value") != F.lit(header.value if header else ""))
+        found = lines.select("value", F.from_csv("value", texts.simpleString()[7:-1].replace(":", " "), quoting).alias("row"))
+    row = F.col("row")
+    typed = {f.name: row[f"c{names.index(f.name)}"].try_cast(f.dataType) for f in schema.fields}
+    whole = [f.name for f in schema.fields if isinstance(f.dataType, T.IntegralType)]
+    malformed = row["wrong"].isNotNull()
+    for name in whole:
+        malformed = malformed | (row[f"c{names.index(name)}"].isNotNull() & typed[name].isNull())
+    return found.where(~malformed).select(*[c.alias(n) for n, c in typed.items()]), found.where(malformed).select("value")
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:

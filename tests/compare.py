@@ -80,32 +80,12 @@ def _close(a, b, rel: float, abs_: float) -> bool:
     return a == b
 
 
-def _cent_tie(a, b) -> bool:
-    """Two 2-dp values one cent apart: a half-cent tie rounded by different float sums."""
-    if not (isinstance(a, float) and isinstance(b, float)):
-        return False
-    return abs(abs(a - b) - 0.01) < 1e-9 and abs(a * 100 - round(a * 100)) < 1e-6
-
-
 def assert_same_rows(spark_df: pd.DataFrame, ref_df: pd.DataFrame, rel: float = 1e-9, abs_: float = 1e-7,
-                     max_report: int = 5, tie_share: float = 0.02) -> None:
-    """Rows equal as multisets, floats within tolerance.
-
-    Means rounded to cents can land one cent apart when the exact mean is a
-    half-cent tie and the two engines sum the doubles in different orders;
-    such rows are accepted up to ``tie_share`` of the result.
-    """
+                     max_report: int = 5) -> None:
+    """Rows equal as multisets, floats within tolerance."""
     assert list(spark_df.columns) == list(ref_df.columns), (list(spark_df.columns), list(ref_df.columns))
     a = sorted(_rows(spark_df), key=_sort_key)
     b = sorted(_rows(ref_df), key=_sort_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} reference {len(b)}"
-    bad, ties = [], []
-    for ra, rb in zip(a, b):
-        if all(_close(x, y, rel, abs_) for x, y in zip(ra, rb)):
-            continue
-        if all(_close(x, y, rel, abs_) or _cent_tie(x, y) for x, y in zip(ra, rb)):
-            ties.append((ra, rb))
-        else:
-            bad.append((ra, rb))
+    bad = [(ra, rb) for ra, rb in zip(a, b) if not all(_close(x, y, rel, abs_) for x, y in zip(ra, rb))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:max_report]}"
-    assert len(ties) <= max(1, tie_share * len(a)), f"{len(ties)} rows one cent apart, e.g. {ties[:max_report]}"

@@ -255,7 +255,7 @@ def test_salted_pair_join_equals_plain_join(spark):
     cold = [row(LocationID=2, Topic="Diabetes", DataValue=1.0), row(LocationID=2, Topic="Physical Activity", Question="inactive")]
     df = obs(spark, *hot_r, *hot_c, *cold)
     r, c = risk.risk_rows(df), risk.condition_rows(df)
-    salted = paired_rows(r, c, risk.PAIR_KEY, risk.RISK_COLS, risk.CONDITION_COLS, hot_pairs=100, max_hot_keys=10)
+    salted = paired_rows(r, c, risk.PAIR_KEY, risk.RISK_COLS, risk.CONDITION_COLS, chunk_rows=7)
     plain = c.join(r, risk.PAIR_KEY).select(*risk.PAIR_KEY, *risk.RISK_COLS, *risk.CONDITION_COLS)
     assert salted.count() == 40 * 60 + 1
     assert_same_rows(salted.toPandas(), plain.toPandas())

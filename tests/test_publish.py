@@ -135,19 +135,14 @@ def test_sorted_tables_are_written_in_key_order(spark, sf0001, scratch):
     assert [key(r, ["Topic", "YearStart"]) for r in national] == sorted(key(r, ["Topic", "YearStart"]) for r in national)
 
 
-def test_hot_key_list_is_bounded(spark):
-    """Many equally hot keys: no more than the bound are salted."""
-    from chronicle.operators.association import hot_keys
-
-    rows = [(k, "x") for k in range(20) for _ in range(10)]
-    side = spark.createDataFrame(rows, "k long, v string")
-    hot = hot_keys(side, side, ["k"], hot_pairs=10, max_hot_keys=5)
-    # each key has 100 pairs, 1/20 of all pairs, which is not above 1/5: none is hot
-    assert hot.count() == 0
-    skewed = side.unionByName(spark.createDataFrame([(99, "y")] * 200, "k long, v string"))
-    got = hot_keys(skewed, skewed, ["k"], hot_pairs=10, max_hot_keys=5).collect()
-    assert [(r.k, r._buckets) for r in got] == [(99, 200)]
-
+def test_every_frequent_key_is_split(spark):
+    """Many equally frequent keys: all of them form a grid of several cells."""
+    from chronicle.operators.association import pair_grid
+
+    side = spark.createDataFrame([(k, i) for k in range(20) for i in range(10)], "k int, v int")
+    grid = pair_grid(side, side, ["k"], chunk_rows=3).collect()
+    assert len(grid) == 20
+    assert all(row._rn == row._cn == 4 for row in grid)
 
 def test_command_line_publishes_a_query_and_the_gold_tables(spark, sf0001, scratch, capsys):
     from chronicle.cli import main, runnable_queries

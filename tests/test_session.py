@@ -1,7 +1,7 @@
 """Shared-folder handling: the session's setting is read, never replaced when present."""
 
 from chronicle.plans.runs import output_folder
-from chronicle.session import CHECKPOINT_KEY, ensure_checkpoint_dir, run_folder, shared_dir
+from chronicle.session import CHECKPOINT_KEY, ensure_checkpoint_dir, shared_dir
 
 
 def test_shared_dir_comes_from_the_session(spark):
@@ -18,4 +18,3 @@ def test_publishing_folders_are_fixed_per_input_and_purpose(spark):
     assert a != output_folder(spark, "gold", "/data/y")
     assert a != output_folder(spark, "trends", "/data/x")
     assert a.startswith(shared_dir(spark))
-    assert run_folder(spark, "scratch") != run_folder(spark, "scratch")
