@@ -108,6 +108,9 @@ class _Blocks(HTMLParser):
 
 def main_text(html: str) -> str:
     """The text of the page's content regions, one line per block; empty if there is none."""
+    last = html.rfind("<")
+    if last >= 0 and ">" not in html[last:] and re.match(r"[a-zA-Z/!]", html[last + 1 : last + 2]):
+        html = html[:last]  # a page cut off inside a tag
     parser = _Blocks()
     parser.feed(html)
     parser.close()
