@@ -29,7 +29,8 @@ def best_location_record(
 
     The winner is found with ``min`` over a struct of rank fields, which Spark
     aggregates map-side; unlike a ``row_number`` window it never holds one
-    id's raw rows in a single task, so a hot id cannot stall the stage.
+    id's raw rows in a single task, so a hot id cannot stall the stage.  Text
+    in the struct makes that a sorting aggregate, so it gets distinct rows only.
     """
     desc = F.col(desc_col)
     state = F.col(state_col)
@@ -42,6 +43,8 @@ def best_location_record(
     )
     best = (
         df.where(F.col(id_col).isNotNull())
+        .select(id_col, desc_col, state_col)
+        .distinct()
         .groupBy(id_col)
         .agg(F.min(rank).alias("_best"))
     )

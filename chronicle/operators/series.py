@@ -124,3 +124,34 @@ def linear_trend(
         .where(F.col("Years") >= min_points)
     )
     return fit.withColumn("Forecast", F.col("Intercept") + F.col("Slope") * F.col("ForecastYear"))
+
+
+def turning_points(df: DataFrame, series: Sequence[str], period: str, value: str, min_points: int = 7) -> DataFrame:
+    """The bend of the best line with one bend through each series, by least squares.
+
+    Every observed period but the first and the last is tried as the bend; of equally good ones the earliest
+    wins.  Returns the series, ``Years`` (its periods), ``TurnYear``, and the slope on either side.  ``df``
+    holds one row per series and period, without NULLs.
+    """
+    whole = Window.partitionBy(*series)
+    points = df.select(*series, F.col(period).alias("_x"), F.col(value).alias("_y"))
+    points = points.withColumns({"_all": F.sort_array(F.collect_list("_x").over(whole))}).where(F.size("_all") >= min_points)
+    tried = points.withColumn("_bend", F.explode(F.expr("slice(_all, 2, size(_all) - 2)")))
+    x, y = F.col("_x").cast("double"), F.col("_y")
+    past = F.greatest(F.col("_x") - F.col("_bend"), F.lit(0)).cast("double")  # periods since the bend
+    fits = tried.groupBy(*series, "_bend").agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(y).alias("_mean"), F.var_pop(y).alias("_yy"), F.var_pop(x).alias("_xx"), F.var_pop(past).alias("_pp"),
+        F.covar_pop(x, past).alias("_xp"), F.covar_pop(x, y).alias("_xy"), F.covar_pop(past, y).alias("_py"),
+    )
+    fits = fits.withColumn("_det", F.expr("_xx * _pp - _xp * _xp"))
+    fits = fits.withColumns({"_before": F.expr("(_xy * _pp - _py * _xp) / _det"), "_more": F.expr("(_py * _xx - _xy * _xp) / _det")})
+    # Errors as a share of the series' own spread, so that equally good bends tie in spite of rounding.
+    error = F.expr("CASE WHEN _yy > 1e-18 * _mean * _mean THEN round((_yy - _before * _xy - _more * _py) / _yy, 9) ELSE 0 END")
+    best = fits.groupBy(*series).agg(F.min(F.struct(error.alias("error"), F.col("_bend"), F.col("_n"), F.col("_before"), F.col("_more"))).alias("_best"))
+    return best.select(
+        *series,
+        F.col("_best._n").alias("Years"),
+        F.col("_best._bend").cast("int").alias("TurnYear"),
+        F.col("_best._before").alias("SlopeBefore"),
+        (F.col("_best._before") + F.col("_best._more")).alias("SlopeAfter"),
+    )

@@ -16,6 +16,7 @@ from chronicle.operators.series import (
     previous_period_value,
     rank_within,
     trailing_window_mean,
+    turning_points,
 )
 from chronicle.plans.disparities import demographic_rows, pivot_label
 from chronicle.plans.trends import state_yearly_avg
@@ -97,6 +98,13 @@ def prevalence_trend_forecast(obs: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
+def trend_turning_points(obs: DataFrame, min_years: int = 7) -> DataFrame:
+    """The year in which each state's trend for a topic turned, and the yearly change before and after it."""
+    usable = obs.where("Topic IS NOT NULL AND LocationAbbr IS NOT NULL AND YearStart IS NOT NULL AND DataValue IS NOT NULL")
+    means = usable.groupBy(*SERIES, "YearStart").agg(F.avg("DataValue").alias("Mean"))
+    return turning_points(means, SERIES, "YearStart", "Mean", min_years)
+
+
 def rolling_three_year_avg(obs: DataFrame) -> DataFrame:
     return trailing_window_mean(
         obs, SERIES, "YearStart", "DataValue", 3, "Avg3y", "RecordCount3y"

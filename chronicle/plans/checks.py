@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronicle.functions import null_safe_equal, parse_measure, strip_space
+from chronicle.functions import parse_measure, strip_space
 from chronicle.operators.quality import (
     deduplicate_keys,
     duplicate_keys,
@@ -100,32 +100,16 @@ def catalog_reference_check(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def topic_question_profile(raw: DataFrame) -> DataFrame:
-    """Per (Topic, QuestionID): volume, usable values, question spellings, value types, years, places.
-
-    The value-type list is built from the distinct (group, type) pairs, so a
-    group's list never holds more than its distinct types.
-    """
-    v = _value()
-    group = ["Topic", "QuestionID"]
-    stats = raw.groupBy(*group).agg(
+    """Per (Topic, QuestionID): volume, usable values, question spellings, value types, years, places."""
+    return raw.groupBy("Topic", "QuestionID").agg(
         F.count(F.lit(1)).alias("Rows"),
-        F.count(v).alias("ValueRows"),
+        F.count(_value()).alias("ValueRows"),
         F.count_distinct("Question").alias("QuestionTexts"),
+        F.sort_array(F.collect_set("DataValueTypeID")).alias("ValueTypes"),
         F.min("YearStart").alias("MinYear"),
         F.max("YearStart").alias("MaxYear"),
         F.count_distinct("LocationID").alias("Locations"),
     )
-    types = (
-        raw.select(*group, "DataValueTypeID")
-        .distinct()
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("DataValueTypeID")).alias("ValueTypes"))
-    )
-    s = stats.alias("s")
-    t = types.alias("t")
-    return s.join(t, null_safe_equal("s", "t", group), "inner").select(
-        "s.Topic", "s.QuestionID", "Rows", "ValueRows", "QuestionTexts", "ValueTypes", "MinYear", "MaxYear", "Locations"
-    )
 
 
 def supported_pair_count(risk_side: DataFrame, condition_side: DataFrame) -> DataFrame:

@@ -15,13 +15,16 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronicle.plans import disparities, overview, risk, trends
+from chronicle.plans.checks import supported_pair_count
+from chronicle.plans.revisions import refreshed_observations
 from chronicle.session import shared_dir
 from chronicle.sinks import publish_tables, published_counts, tidy_staging
 from chronicle.schema import ANALYSIS_SCHEMA, OBSERVATION_SCHEMA
-from chronicle.sources import ingest, read_csv_delivery, read_observations
+from chronicle.sources import ingest, read_csv_delivery, read_observations, read_updates
 
 # The delivered columns that the jobs need.
 ANALYSIS_INPUT = T.StructType([OBSERVATION_SCHEMA[f.name] for f in ANALYSIS_SCHEMA.fields])
@@ -126,6 +129,32 @@ def gold_publish_run(spark: SparkSession, data_dir: str, output_dir: str, **kw)
     return run_jobs(read_observations(spark, data_dir), output_dir, list(JOBS), **kw)
 
 
+def unpublished_counts(raw: DataFrame, output_dir: str) -> DataFrame:
+    """(table_name, row_count) of all gold tables of ``raw``, without publishing them; the pairs are counted, not built."""
+    with StagedInput(raw, f"{output_dir.rstrip('/')}/unpublished") as obs:
+        counts = {name: table.agg(F.count(F.lit(1)).alias("n")) for build in JOBS.values() for name, table in build(obs).items()}
+        pairs = supported_pair_count(risk.risk_rows(obs), risk.condition_rows(obs))
+        counts["fact_risk_condition_pairs"] = pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("n"))
+
+        def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+            return item[0], item[1].first().n
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return raw.sparkSession.createDataFrame(list(pool.map(one, counts.items())), "table_name string, row_count long")
+
+
+def gold_refresh_run(spark: SparkSession, data_dir: str, output_dir: str, **kw) -> DataFrame:
+    """All gold tables from the observations with the delivered revisions applied.
+
+    Returns table_name, rows_before (without the revisions) and rows_after (read back).  A rerun with the same
+    revisions gives the same tables.
+    """
+    base = read_observations(spark, data_dir)
+    before = unpublished_counts(base, output_dir).withColumnRenamed("row_count", "rows_before")
+    after = run_jobs(refreshed_observations(base, read_updates(spark, data_dir)), output_dir, list(JOBS), **kw)
+    return before.join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
 def overview_job(spark: SparkSession, data_dir: str, output_dir: str, **kw) -> DataFrame:
     return run_jobs(read_observations(spark, data_dir), output_dir, ["overview"], **kw)
 

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronicle.plans import analytics, checks, disparities, gold, overview, revisions, risk, trends
+from chronicle.plans import analytics, checks, disparities, gold, hotspots, overview, revisions, risk, star, trends
 from chronicle.schema import CATALOG_SCHEMA
 from chronicle.session import shared_dir
 from chronicle.sinks import publish_partitioned, publish_table, read_partitioned, read_published
@@ -293,6 +293,14 @@ def rolling_three_year_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rolling_three_year_avg(_obs(spark, data_dir))
 
 
+def trend_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.trend_turning_points(_obs(spark, data_dir))
+
+
+def county_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hotspots.county_hot_spots(_raw(spark, data_dir), read_locations(spark, data_dir))
+
+
 def series_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.series_year_gaps(_obs(spark, data_dir))
 
@@ -310,6 +318,10 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_history(_raw(spark, data_dir), read_updates(spark, data_dir))
 
 
+def observation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.observation_versions(read_updates(spark, data_dir))
+
+
 def updates_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.updates_late_arrivals(read_updates(spark, data_dir))
 
@@ -335,6 +347,17 @@ def fact_partitioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.groupBy("Year", "Topic").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def keyed_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes facts and dimensions that are related by keys; returns the facts with their texts looked up."""
+    folder = output_folder(spark, "keyed-star", data_dir)
+    star.publish_keyed_star(_obs(spark, data_dir), folder)
+    return star.read_keyed_star(spark, folder)
+
+
+def gold_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.gold_refresh_run(spark, data_dir, output_folder(spark, "refreshed-gold", data_dir))
+
+
 def gold_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.gold_publish_run(spark, data_dir, output_folder(spark, "gold", data_dir))
 
