@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -24,6 +25,8 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm_cell(v):
+    if isinstance(v, str):
+        return v
     if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -84,8 +87,9 @@ def assert_same_rows(spark_df: pd.DataFrame, ref_df: pd.DataFrame, rel: float =
                      max_report: int = 5) -> None:
     """Rows equal as multisets, floats within tolerance."""
     assert list(spark_df.columns) == list(ref_df.columns), (list(spark_df.columns), list(ref_df.columns))
-    a = sorted(_rows(spark_df), key=_sort_key)
-    b = sorted(_rows(ref_df), key=_sort_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} reference {len(b)}"
+    assert len(spark_df) == len(ref_df), f"row counts differ: spark {len(spark_df)} reference {len(ref_df)}"
+    a, b = Counter(_rows(spark_df)), Counter(_rows(ref_df))
+    # Only rows without an exact partner need the tolerance.
+    a, b = (sorted(rest.elements(), key=_sort_key) for rest in (a - b, b - a))
     bad = [(ra, rb) for ra, rb in zip(a, b) if not all(_close(x, y, rel, abs_) for x, y in zip(ra, rb))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:max_report]}"
