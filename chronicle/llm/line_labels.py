@@ -158,8 +158,11 @@ class LineField:
         return np.array(labels, dtype=np.int64)
 
     @classmethod
-    def fit(cls, features: np.ndarray, owner: np.ndarray, labels: np.ndarray, steps: int = 150, penalty: float = 1e-3) -> LineField:
-        """Maximise the likelihood of the labels by gradient steps; lines are in order of owner."""
+    def fit(cls, features: np.ndarray, owner: np.ndarray, labels: np.ndarray, steps: int = 400, penalty: float = 1e-5) -> LineField:
+        """Maximise the likelihood of the labels by gradient steps; lines are in order of owner.
+
+        Boilerplate is rare among the lines, so a penalty much over its share would keep the field from learning it.
+        """
         documents, starts, lengths = np.unique(owner, return_index=True, return_counts=True)
         order = np.argsort(-lengths, kind="stable")  # the documents that still have a line at a step come first
         starts, lengths = starts[order], lengths[order]

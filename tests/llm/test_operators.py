@@ -100,6 +100,14 @@ def test_quality_counts_equal_brute_force(docs, labels):
         assert not (row.base_failed and row.kept)
 
 
+def test_quality_of_held_out_documents(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 1
+    judged = judge_quality(docs, labels.where(~held_out)).where("NOT base_failed").join(labels.where(held_out), "doc_id")
+    share = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert share[0] < 0.15 and share[1] > 0.99
+
+
 def test_repeat_classes_equal_brute_force():
     gen = np.random.default_rng(0)
     for length in (1, 3, 6):
