@@ -144,6 +144,7 @@ def test_every_frequent_key_is_split(spark):
     assert len(grid) == 20
     assert all(row._rn == row._cn == 4 for row in grid)
 
+
 def test_command_line_publishes_a_query_and_the_gold_tables(spark, sf0001, scratch, capsys):
     from chronicle.cli import main, runnable_queries
 
@@ -166,3 +167,20 @@ def test_command_line_stream_drains_a_landing_folder(spark, sf0001, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     assert main(["stream", "latest", "--landing", landing, "--out", out, "--checkpoint", ckpt], spark=spark) == 0
     assert current_latest_revisions(spark, out).count() > 0
+
+
+def test_summaries_leave_the_stream_results_unchanged(spark, sf0001, scratch):
+    from chronicle.plans import runs
+    from chronicle.sources import read_updates
+    from chronicle.streaming import updates as streams
+
+    landing, folders = os.path.join(scratch, "landing"), [os.path.join(scratch, name) for name in ("latest", "monitor")]
+    read_updates(spark, sf0001).repartition(5).write.parquet(landing)
+    for start, out in zip((streams.start_latest_revisions, streams.start_ingest_monitor), folders):
+        start(spark, landing, out, f"{out}-checkpoint", max_files_per_trigger=1, summary_every=2).awaitTermination()
+    for log, out in zip((streams.REVISION_LOG, streams.MONITOR_LOG), folders):
+        assert sorted(os.listdir(os.path.join(out, log.name, "part=summary"))) == ["batch_id=2", "batch_id=4"]
+    want = _rows(streams.latest_per_key(read_updates(spark, sf0001)).select("update_id", "Revisions"))
+    assert _rows(streams.revision_state(spark, folders[0]).select("update_id", "Revisions")) == want
+    report = runs.updates_ingest_monitor(spark, sf0001)
+    assert _rows(streams.current_ingest_monitor(spark, folders[1]).select(*report.columns)) == _rows(report)
