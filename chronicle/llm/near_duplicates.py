@@ -6,8 +6,9 @@ the probability of their weighted Jaccard similarity.  Texts that agree in a who
 candidates, and the similarity of their full shingle sets decides.
 
 Equal texts are one from the start.  Within a band's bucket, each text is compared with the bucket's first
-one and with its neighbour, not with all others; classes that stay apart in a bucket are compared again
-until nothing is left to compare.
+one and with its neighbour, not with all others, and so are the classes that stay apart, as long as this
+links any.  That settles most texts.  Where a bucket still holds several classes, the remaining links are
+found exactly: two similar texts share one of their rarest shingles, and only such pairs are compared.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ STREAM_TEXTS = 1000
 _HASH_BITS = 44
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
 _LEVELS, _LEVELS_PER_DOUBLING, _ROWS = 32, 8, 2048
+_RAREST = "shingle long, node long, component long, size double, rest double, leads boolean"
+#: Keeps sums of weights that are equal but for rounding from missing a bound.
+_ROUNDING = 1 - 1e-9
 
 
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,6 +201,68 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, least: floa
     )
 
 
+def _rarest(rarity: np.ndarray, least: float):
+    """The rarest shingles of each text, of which two similar texts share one, by plain and by weighted similarity.
+
+    ``size`` is the weight of a text's shingles and ``rest`` that of this one and the more frequent ones.  Up to
+    the first shingle that two texts share, in order of rarity, they have nothing in common, so the smaller
+    ``rest`` bounds what they share.  ``leads`` marks the shingles that can link a text to one of its size or more.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.select(["node", "component"])  # taken once for every shingle, so without the text
+            for block in blocks(batch.column("text")):
+                owner, hashes, counts = shingles(block)
+                rare = rarity[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]
+                order = np.lexsort((hashes, -rare.astype(np.int64), owner))
+                owner, hashes, counts = owner[order], hashes[order], counts[order]
+                for measure, weights in enumerate((np.ones(len(hashes)), 2 ** (weight_levels(hashes, counts, rarity) / _LEVELS_PER_DOUBLING))):
+                    size = np.bincount(owner, weights, minlength=block.size)
+                    rest = np.cumsum(size)[owner] - np.cumsum(weights) + weights
+                    size = size[owner]
+                    wanted = rest >= least * size * _ROUNDING
+                    rows = names.take(pa.array(owner[wanted] + block.first))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array((hashes[wanted] * np.uint64(2) + np.uint64(measure)).view(np.int64)),
+                            rows.column("node"),
+                            rows.column("component"),
+                            pa.array(size[wanted]),
+                            pa.array(rest[wanted]),
+                            pa.array(rest[wanted] >= 2 * least / (1 + least) * size[wanted] * _ROUNDING),
+                        ],
+                        names=[c.split()[0] for c in _RAREST.split(", ")],
+                    )
+
+    return run
+
+
+def _pairs_left(buckets: DataFrame, classes: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+    """All pairs (a, b) of different classes that can be similar, among the texts whose buckets hold several classes."""
+    placed = buckets.join(classes, "node")
+    open_ = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    left = placed.join(open_.select("band", "key"), ["band", "key"], "left_semi").select("node", "component").distinct()
+    left = left.join(texts, left.node == texts.doc_id).select("node", "component", "text")
+    rarest = left.mapInArrow(_rarest(rarity, least), _RAREST).checkpoint()
+    shared = rarest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rarest = rarest.join(shared.select("shingle"), "shingle", "left_semi")
+    large, small = rarest.drop("leads").alias("l"), rarest.where("leads").alias("s")
+    fits = F.least("l.rest", "s.rest") >= (F.col("l.size") + F.col("s.size")) * (least / (1 + least) * _ROUNDING)
+    in_order = (F.col("l.size") > F.col("s.size")) | (F.col("l.size") == F.col("s.size")) & (F.col("l.node") > F.col("s.node"))
+    apart = F.col("l.component") != F.col("s.component")
+    pairs = large.join(small, (F.col("l.shingle") == F.col("s.shingle")) & apart & in_order & fits)
+    return pairs.select(F.greatest("l.node", "s.node").alias("a"), F.least("l.node", "s.node").alias("b")).distinct()
+
+
+def _joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after new links (a, b), which join whole ones."""
+    of_a, of_b = (classes.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
+    joined = connected_components(links.join(of_a, "a").join(of_b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("lowest"))
+    return classes.join(joined, "component", "left").select("node", F.coalesce("lowest", "component").alias("component")).checkpoint()
+
+
 def near_duplicate_classes(documents: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """The class of every document: doc_id, class_id (the smallest doc_id in it) and kept (true for that one).
 
@@ -232,11 +298,10 @@ def near_duplicate_classes(documents: DataFrame, least_similarity: float = LEAST
         tested = tested.unionByName(pairs)
         if found.isEmpty():
             break
-        # The new links join whole classes.
-        of_a, of_b = (classes.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-        joined = connected_components(found.join(of_a, "a").join(of_b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
-        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("lowest"))
-        classes = classes.join(joined, "component", "left").select("node", F.coalesce("lowest", "component").alias("component")).checkpoint()
+        classes = _joined_classes(classes, found)
+    pairs = _pairs_left(buckets, classes, texts, rarity, least_similarity).join(tested, ["a", "b"], "left_anti").checkpoint()
+    if not pairs.isEmpty():
+        classes = _joined_classes(classes, _similar(pairs, texts, rarity, least_similarity))
 
     # Equal texts share a node, and the classes of nodes are those of their texts.
     member = signed.join(distinct.select("text_hash", "whole_hash", "node"), ["text_hash", "whole_hash"])
