@@ -220,26 +220,41 @@ def fit_line_field(texts: list[str], good: list[bool]) -> LineField:
 _COLUMNS = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, content_share double"
 
 
+def _verdicts(field: LineField, block: Block, content_share: float) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, whether the base rules fail, whether it is kept, and the share of content, for each document."""
+    lines = read_lines(block)
+    labels = field.decode(lines.features, lines.owner)
+    content = np.bincount(lines.owner, lines.words * (labels == CONTENT), minlength=block.size)
+    counts = lines.counts
+    share = content / np.maximum(1, counts["n_words"])
+    failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
+    return counts, failed, ~failed & (share >= content_share), share
+
+
 def _judge(field: LineField, content_share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
-                lines = read_lines(block)
-                labels = field.decode(lines.features, lines.owner)
-                content = np.bincount(lines.owner, lines.words * (labels == CONTENT), minlength=block.size)
-                counts = lines.counts
-                share = content / np.maximum(1, counts["n_words"])
-                failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
+                counts, failed, kept, share = _verdicts(field, block, content_share)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, block.size)]
                     + [pa.array(c.astype(np.int64)) for c in counts.values()]
-                    + [pa.array(failed), pa.array(~failed & (share >= content_share)), pa.array(share)],
+                    + [pa.array(failed), pa.array(kept), pa.array(share)],
                     names=[c.split()[0] for c in _COLUMNS.split(", ")],
                 )
 
     return run
 
 
+def _select(field: LineField, content_share: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [_verdicts(field, block, content_share)[2] for block in blocks(batch.column("text"))]
+            yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
+
+    return run
+
+
 def label_sample(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[list[str], list[bool]]:
     """Texts and verdicts of at most ``most`` labelled documents, chosen by a hash of their id."""
     chosen = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -261,3 +276,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame, content_share: float
     field = fit_line_field(*label_sample(documents, labels, training_documents))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(_judge(field, content_share), _COLUMNS)
+
+
+def good_documents(documents: DataFrame, labels: DataFrame, content_share: float = CONTENT_SHARE, training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns; each row is judged by its own text."""
+    field = fit_line_field(*label_sample(documents, labels, training_documents))
+    return documents.mapInArrow(_select(field, content_share), documents.schema)

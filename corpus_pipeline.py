@@ -11,13 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronicle.llm.line_labels import judge_quality
+from chronicle.llm.line_labels import good_documents
 from chronicle.llm.near_duplicates import near_duplicate_classes
 from chronicle.llm.packing import pack_documents
 from chronicle.llm.passage_dedup import without_earlier_passages
 from chronicle.llm.paths import table
 from chronicle.llm.secrets_scan import redact_secrets
-from chronicle.session import shared_dir
+from chronicle.session import ensure_checkpoint_dir, shared_dir
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -26,15 +26,29 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with enough words in content lines; the others go.  Rows without an id go too."""
-    verdicts = judge_quality(docs, table(spark, sf_dir, "labels"))
-    return docs.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Documents with enough words in content lines; the others go."""
+    return good_documents(docs, table(spark, sf_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id."""
-    kept = near_duplicate_classes(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each class of near duplicates, the one with the smallest id.
+
+    Different texts that share an id are documents of their own.  A row without an id stays unless its text
+    repeats, and so does a text without a word.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    has_word = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    wordless = rows.where(~has_word).select("doc_id", "text_hash")
+    texts = rows.where(has_word).groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text")).checkpoint()
+    named = texts.where("doc_id IS NOT NULL")
+    classes = near_duplicate_classes(named.select(F.col("text_hash").alias("doc_id"), "text")).select(F.col("doc_id").alias("text_hash"), "class_id")
+    first = named.select("text_hash", "doc_id").join(classes, "text_hash").groupBy("class_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    kept = first.select("first.*").unionByName(texts.where("doc_id IS NULL").select("doc_id", "text_hash")).unionByName(wordless)
+    # A hash of the id has a value for rows without one, too.
+    kept = kept.select(F.xxhash64("doc_id").alias("_id_hash"), F.col("text_hash").alias("_text_hash")).distinct()
+    keyed = docs.withColumn("_id_hash", F.xxhash64(F.col("doc_id").cast("long"))).withColumn("_text_hash", F.xxhash64("text"))
+    return keyed.dropDuplicates(["_id_hash", "_text_hash"]).join(kept, ["_id_hash", "_text_hash"], "left_semi").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
