@@ -32,11 +32,9 @@ ANCHOR_RUNS = 20_000
 _ANCHORS = LENGTH - ANCHOR + 1
 _TIE_BITS = np.uint64(20)
 
-# A place is one number: 16 bits that tell apart texts with one id, 40 for the start, and 7 for how many more
-# strings the run has.
-_START_SHIFT, _TAG_SHIFT = 7, 47
+# A place is one number: the start, and 7 bits for how many more strings the run has.
+_START_SHIFT = 7
 _NO_ID = 2**63 - 1
-_START_MASK = (1 << (_TAG_SHIFT - _START_SHIFT)) - 1
 
 
 def anchor_runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +69,7 @@ def anchor_runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, count, hashes[anchor]
 
 
-_RUNS = "anchor long, content long, id long, place long, cut_end long"
+_RUNS = "anchor long, content long, id long, tag long, place long, cut_end long"
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +100,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _run_rows(ids, tags, owner, starts, count, anchors, content, cut_end=None) -> pa.RecordBatch:
-    place = (tags[owner] << _TAG_SHIFT) | (starts << _START_SHIFT) | (count - 1)
+    place = (starts << _START_SHIFT) | (count - 1)
     nothing = pa.nulls(len(owner), pa.int64())
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchors.view(np.int64)), nothing if content is None else pa.array(content.view(np.int64)), pa.array(ids[owner]), pa.array(place), nothing if cut_end is None else pa.array(cut_end)],
+        [pa.array(anchors.view(np.int64)), nothing if content is None else pa.array(content.view(np.int64)), pa.array(ids[owner]), pa.array(tags[owner]), pa.array(place), nothing if cut_end is None else pa.array(cut_end)],
         names=[c.split()[0] for c in _RUNS.split(", ")],
     )
 
@@ -118,19 +116,19 @@ def _joined(owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.
     return owner[new], first[new], last[np.append(new[1:] - 1, len(owner) - 1)]
 
 
-_PASSAGES = "anchor long, part long, is_split boolean, id long, place long, passage binary"
+_PASSAGES = "anchor long, part long, is_split boolean, id long, tag long, place long, passage binary"
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted runs of each text."""
     for batch in batches:
         out = []
-        for text, own_id, runs in zip(batch.column("text"), batch.column("id").to_pylist(), batch.column("runs").to_pylist()):
+        for text, own_id, tag, runs in zip(batch.column("text"), batch.column("id").to_pylist(), batch.column("tag").to_pylist(), batch.column("runs").to_pylist()):
             data = (text.as_py() or "").encode()
             for run in runs:
-                start = run["place"] >> _START_SHIFT & _START_MASK
-                out.append((run["anchor"], run["part"], run["is_split"], own_id, run["place"], data[start : start + (run["place"] & 127) + LENGTH]))
-        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
+                start = run["place"] >> _START_SHIFT
+                out.append((run["anchor"], run["part"], run["is_split"], own_id, tag, run["place"], data[start : start + (run["place"] & 127) + LENGTH]))
+        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         columns = list(zip(*out)) or [[]] * len(kinds)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[c.split()[0] for c in _PASSAGES.split(", ")])
 
@@ -145,22 +143,22 @@ def _shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """
     waiting, size, group = [], 0, None
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "part", "id", "place", "passage", "is_split"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "part", "id", "tag", "place", "passage", "is_split"))):
             if row[:2] != group and size >= SORTED_BYTES:
                 yield _compare_runs(waiting)
                 waiting, size = [], 0
             group = row[:2]
             waiting.append(row[2:])
-            size += len(row[4]) + 1
+            size += len(row[5]) + 1
     if waiting:
         yield _compare_runs(waiting)
 
 
-def _compare_runs(runs: list[tuple[int, int, bytes, bool]]) -> pa.RecordBatch:
-    runs.sort(key=lambda r: r[:2])
-    ids, place = np.array([r[0] for r in runs]), np.array([r[1] for r in runs])
-    text = np.frombuffer(b"\0".join([r[2] for r in runs]) + b"\0", dtype=np.uint8)
-    ends = np.cumsum([len(r[2]) + 1 for r in runs])
+def _compare_runs(runs: list[tuple[int, int, int, bytes, bool]]) -> pa.RecordBatch:
+    runs.sort(key=lambda r: r[:3])
+    ids, tags, place = (np.array([r[i] for r in runs]) for i in range(3))
+    text = np.frombuffer(b"\0".join([r[3] for r in runs]) + b"\0", dtype=np.uint8)
+    ends = np.cumsum([len(r[3]) + 1 for r in runs])
     begins = np.concatenate(([0], ends[:-1]))
     order, classes = repeat_classes(text, LENGTH)
     class_of = np.zeros(len(order), dtype=np.int64)
@@ -172,15 +170,15 @@ def _compare_runs(runs: list[tuple[int, int, bytes, bool]]) -> pa.RecordBatch:
     at = begins[owner] + within
     earliest = np.zeros(len(at), dtype=bool)
     earliest[np.unique(class_of[at], return_index=True)[1]] = True
-    start = (place >> _START_SHIFT & _START_MASK)[owner] + within
+    start = (place >> _START_SHIFT)[owner] + within
     own, first, last = _joined(owner[~earliest], start[~earliest], start[~earliest] + 1)
-    open_ = earliest & np.array([r[3] for r in runs])[owner]
+    open_ = earliest & np.array([r[4] for r in runs])[owner]
     strings = RangeHash(text)(at[open_], at[open_] + LENGTH).view(np.int64) if open_.any() else np.zeros(0, dtype=np.int64)
     owners = np.concatenate((own, owner[open_]))
     return pa.RecordBatch.from_arrays(
         [
             pa.array(ids[owners]),
-            pa.array(place[owners] >> _TAG_SHIFT),
+            pa.array(tags[owners]),
             pa.array(np.concatenate((first, start[open_]))),
             pa.array(np.concatenate((last + (LENGTH - 1), start[open_] + LENGTH))),
             pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(strings)]),
@@ -193,7 +191,7 @@ def _identified(documents: DataFrame, *columns: Column) -> DataFrame:
     """Rows with an id to sort by, those without one last, and a tag that tells texts with one id apart."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).alias("tag"), text.alias("text"), *columns
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text).alias("tag"), text.alias("text"), *columns
     )
 
 
@@ -202,21 +200,20 @@ def earlier_passages(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     texts = _identified(documents)
     runs = texts.mapInArrow(_runs, _RUNS).repartition("anchor")
-    copies, same_anchor = Window.partitionBy("anchor", "content").orderBy("id", "place"), Window.partitionBy("anchor")
+    copies, same_anchor = Window.partitionBy("anchor", "content").orderBy("id", "tag", "place"), Window.partitionBy("anchor")
     runs = runs.withColumn("copy", F.rank().over(copies)).withColumn("contested", F.min("content").over(same_anchor) != F.max("content").over(same_anchor))
     runs = runs.withColumn("parts", F.ceil(F.count("*").over(same_anchor) / ANCHOR_RUNS))
     # A run that is alone with its anchor has no repeated string; the others are few, and needed twice.
     runs = runs.where("cut_end IS NOT NULL OR copy > 1 OR contested").checkpoint()
 
-    start = F.shiftright("place", _START_SHIFT).bitwiseAND(F.lit(_START_MASK))
+    start = F.shiftright("place", _START_SHIFT)
     whole_end = start + F.col("place").bitwiseAND(F.lit(127)) + LENGTH
-    tag = F.shiftright("place", _TAG_SHIFT)
-    whole = runs.where("cut_end IS NOT NULL OR copy > 1").select("id", tag.alias("tag"), start.alias("start"), F.coalesce("cut_end", whole_end).alias("cut_end"))
+    whole = runs.where("cut_end IS NOT NULL OR copy > 1").select("id", "tag", start.alias("start"), F.coalesce("cut_end", whole_end).alias("cut_end"))
 
     wanted = runs.where("cut_end IS NULL AND copy = 1 AND contested")
     run = F.struct("anchor", F.pmod("content", "parts").alias("part"), (F.col("parts") > 1).alias("is_split"), "place")
-    wanted = wanted.groupBy("id", tag.alias("tag")).agg(F.collect_set(run).alias("runs"))  # no more than a text has
-    passages = texts.join(wanted.hint("shuffle_hash"), ["id", "tag"]).select("id", "text", "runs").mapInArrow(_passages, _PASSAGES)
+    wanted = wanted.groupBy("id", "tag").agg(F.collect_set(run).alias("runs"))  # no more than a text has
+    passages = texts.join(wanted.hint("shuffle_hash"), ["id", "tag"]).select("id", "tag", "text", "runs").mapInArrow(_passages, _PASSAGES)
     shared = passages.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(_shared_strings, _CUTS)
     # Strings left over from split anchors are settled by hash; every other row is a cut already.
     key = F.coalesce("string", F.xxhash64("id", "tag", "start"))
