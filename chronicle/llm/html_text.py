@@ -30,23 +30,31 @@ NOISE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Containers that can be a region.
 REGION_TAGS = frozenset("article body div main section td".split())
-#: Words in class, id or role that mark a container as no part of an article.
+#: Words in class, id or role that mark a container as no part of an article, unless it holds one.
 NOISE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
     r"pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Characters from which a block counts as running text.
+RUNNING_TEXT = 80
 #: Width of the smoothing in blocks, and the share of the best region's ratio that makes a region content.
 SMOOTHING, CONTENT_SHARE = 1.0, 0.5
 
 
 class _Blocks(HTMLParser):
-    """Collects (region, text, tags) for every block of text outside of noise."""
+    """Collects (region, text, tags, mark) for every block of text outside of noise.
+
+    The mark is the innermost container around the block whose name speaks against it, 0 if there is none.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[int, str, int]] = []
-        self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, region, whether its text is noise
+        self.found: list[tuple[int, str, int, int]] = []
+        self.around = [0]  # the mark around each mark
+        self.cleared = {0}  # marks of containers that hold an article
+        self._open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # tag, region, whether its text is noise, mark
+        self.has_article = False
         self._text: list[str] = []
         self._tags = self._regions = 0
 
@@ -54,7 +62,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            self.found.append((self._open[-1][1], text, self._tags))
+            self.found.append((self._open[-1][1], text, self._tags, self._open[-1][3]))
             self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,16 +75,24 @@ class _Blocks(HTMLParser):
             return
         if tag == "p" and self._inside("p"):
             self._close("p")
-        _, region, noise = self._open[-1]
+        _, region, noise, mark = self._open[-1]
         if not noise:
-            in_article = any(t in ("article", "main") for t, _, _ in self._open)
+            in_article = any(t in ("article", "main") for t, *_ in self._open)
             noise = tag in NOISE_TAGS or tag == "header" and not in_article
-            noise = noise or tag not in ("html", "body") and any(k in ("class", "id", "role") and v and NOISE_WORDS.search(v) for k, v in attrs)
             noise = noise or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+            if tag in ("article", "main"):
+                self.has_article = self.has_article or not noise
+                self.cleared.update(m for *_, m in self._open)
+            elif not noise and tag not in ("html", "body") and any(k in ("class", "id", "role") and v and NOISE_WORDS.search(v) for k, v in attrs):
+                if tag in BLOCK_TAGS:
+                    self.around.append(mark)
+                    mark = len(self.around) - 1
+                else:
+                    noise = True
             if tag in REGION_TAGS and not in_article:
                 self._regions += 1
                 region = self._regions
-        self._open.append((tag, region, noise))
+        self._open.append((tag, region, noise, mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash has no meaning in HTML
@@ -90,7 +106,7 @@ class _Blocks(HTMLParser):
 
     def _inside(self, tag: str) -> bool:
         """Whether that element is open; a paragraph does not reach out of its container."""
-        for name, _, _ in reversed(self._open):
+        for name, *_ in reversed(self._open):
             if name == tag:
                 return True
             if tag not in REGION_TAGS and name in REGION_TAGS:
@@ -106,6 +122,40 @@ class _Blocks(HTMLParser):
             self._text.append(data)
 
 
+def _content_blocks(parser: _Blocks) -> list[tuple[int, str, int]]:
+    """The blocks (region, text, tags) that no container's name speaks against.
+
+    On a page without an article of its own, a container with more running text than all the rest counts
+    whatever its name is.
+    """
+
+    def outermost(mark: int) -> int:
+        """The outermost mark around a block that still counts, 0 if there is none."""
+        found = 0
+        while mark:
+            found = found if mark in parser.cleared else mark
+            mark = parser.around[mark]
+        return found
+
+    while True:
+        running = {0: 0}
+        for _, text, _, mark in parser.found:
+            if len(text) >= RUNNING_TEXT:
+                running[outermost(mark)] = running.get(outermost(mark), 0) + len(text)
+        most = max(running, key=running.__getitem__)
+        if not most or parser.has_article or 2 * running[most] <= sum(running.values()):
+            break
+        parser.cleared.add(most)
+    out, skipped = [], 0
+    for region, text, tags, mark in parser.found:
+        if outermost(mark):
+            skipped += tags
+        else:
+            out.append((region, text, tags + skipped))
+            skipped = 0
+    return out
+
+
 def main_text(html: str) -> str:
     """The text of the page's content regions, one line per block; empty if there is none."""
     last = html.rfind("<")
@@ -115,9 +165,10 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    if not parser.found:
+    found = _content_blocks(parser)
+    if not found:
         return ""
-    regions, texts, tags = zip(*parser.found)
+    regions, texts, tags = zip(*found)
     regions = np.array(regions)
     if (regions != regions[0]).any():
         reach = np.arange(-3, 4)
