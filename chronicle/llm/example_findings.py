@@ -6,17 +6,22 @@ Every value is random and belongs to nobody.
 from __future__ import annotations
 
 import random
+import re
 import string
 from dataclasses import dataclass
 
 HEX, ALNUM = "0123456789abcdef", string.ascii_letters + string.digits
 
+#: Keys that are secrets by their format alone, whatever stands around them.
+KEY_FORMAT = re.compile(
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9])|(?:gh[oprsu]_|github_pat_|[rs]k_live_|xox[abeprs]-|glpat-)[\w-]{16,})"
+)
 #: Lines that hold a secret.
 SECRET_LINES = (
     'token = "{}"', "token={}", "api_key: {}", 'API_KEY="{}"', "export SECRET_KEY={}", "password = '{}'", "Authorization: Bearer {}", '"client_secret": "{}"',
     "https://api.example.com/v1?access_token={}", "aws_secret_access_key = {}", "auth_token: '{}'", "private key {}", "x-api-key: {}", 'credentials("{}")', "secret {}",
 )
-#: Lines that hold a value of the same look which is no secret.
+#: Lines that hold a value of the same look which is no secret, unless its format is that of a key.
 HARMLESS_LINES = (
     "commit {}", "sha256:{}", "md5 {}", "checksum = {}", 'integrity="{}"', "revision {}", "/static/js/main.{}.js", "uuid: {}", 'id = "{}"', "/usr/lib/cache/{}/index.html",
     "https://cdn.example.com/assets/{}.png", "digest: {}", "build {}", "image {}", "order {}", "{}", "{}.", "etag: {}", "blob {}", "data/{}.parquet",
@@ -58,7 +63,7 @@ def _words(rng: random.Random, n: int) -> str:
 
 
 def example_findings(n: int = 4000, seed: int = 11) -> list[Finding]:
-    """``n`` findings, about half of them secrets, between words of no meaning."""
+    """``n`` findings, over half of them secrets, between words of no meaning."""
     rng = random.Random(seed)
     out = []
     for i in range(n):
@@ -74,7 +79,8 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[Finding]:
             line, value = rng.choice(["{}", "{} ", "card {}", "phone {}", "see {}"]), rng.choice([number, number, name + "_series"])
         else:
             line, value = rng.choice(HARMLESS_LINES), _random_value(rng)
-        if rng.random() < 0.15:
+            is_secret = bool(KEY_FORMAT.search(value))
+        if rng.random() < 0.15 and not KEY_FORMAT.search(value):
             line, value = line.upper(), value.upper()
         before = _words(rng, rng.randint(0, 6)) + rng.choice([" ", " ", "\n", ": ", "*** ", " | "])
         at = len(before) + line.index("{}")

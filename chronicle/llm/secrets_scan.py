@@ -2,7 +2,7 @@
 
 Every long run of key-like characters with a digit is a candidate.  A random forest then removes the false
 positives, such as checksums, identifiers and numbers, by the candidate's length, character transitions and
-dictionary coverage, by the path it may be part of, and by the words around it.
+dictionary coverage, by the path it may be part of, by the words around it, and by the formats of known keys.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronicle.llm.example_findings import Finding, example_findings
+from chronicle.llm.example_findings import KEY_FORMAT, Finding, example_findings
 from chronicle.llm.forest import RandomForest
 from chronicle.llm.pretokens import tokenizer_file
 from chronicle.llm.textbytes import Block, blocks
@@ -72,6 +72,7 @@ def describe(before: str, value: str, after: str, dictionary: frozenset[str]) ->
         1 / (1 + len(near) - harmless[-1]) if harmless else 0.0,
         float(bool(secret)),
         float(bool(harmless)),
+        float(bool(KEY_FORMAT.search(value))),
     ]
 
 
