@@ -14,13 +14,19 @@ HEX, ALNUM = "0123456789abcdef", string.ascii_letters + string.digits
 
 #: Keys that are secrets by their format alone, whatever stands around them.
 KEY_FORMAT = re.compile(
-    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9])|(?:gh[oprsu]_|github_pat_|[rs]k_live_|xox[abeprs]-|glpat-)[\w-]{16,})"
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9])|(?:gh[oprsu]_|github_pat_|[rs]k_live_|xox[abeprs]-|glpat-)[\w-]{16,}|-----BEGIN [A-Z ]*PRIVATE KEY-----)"
 )
 #: Lines that hold a secret.
 SECRET_LINES = (
     'token = "{}"', "token={}", "api_key: {}", 'API_KEY="{}"', "export SECRET_KEY={}", "password = '{}'", "Authorization: Bearer {}", '"client_secret": "{}"',
     "https://api.example.com/v1?access_token={}", "aws_secret_access_key = {}", "auth_token: '{}'", "private key {}", "x-api-key: {}", 'credentials("{}")', "secret {}",
 )
+#: Lines that assign a value to a name that speaks of secrets, and values there that are none.
+ASSIGNMENTS = ("password = '{}'", 'password: "{}"', "PASSWORD={}", "passwd: {}", "db_password = {}", "secret: {}", 'api_key = "{}"', "token: {}", "pwd={}", "auth_token = '{}'")
+ORDINARY_VALUES = (
+    "None", "null", "true", "false", "required", "optional", "string", "str", "getpass()", "get_token()", "request.token", "self.password", "os.environ.get(", "<password>", "********",
+    "${{PASSWORD}}", "the", "your", "config.secret", "forgotten", "Please", "invalid", "expired", "...", "1", "0", "{{", "[", "input()",
+)
 #: Lines that hold a value of the same look which is no secret, unless its format is that of a key.
 HARMLESS_LINES = (
     "commit {}", "sha256:{}", "md5 {}", "checksum = {}", 'integrity="{}"', "revision {}", "/static/js/main.{}.js", "uuid: {}", 'id = "{}"', "/usr/lib/cache/{}/index.html",
@@ -57,6 +63,24 @@ def _random_value(rng: random.Random) -> str:
     return value if any(c.isdigit() for c in value) else value[:-1] + "7"
 
 
+def _password(rng: random.Random) -> str:
+    """A short password with signs and digits, or a key of letters alone."""
+    if rng.random() < 0.3:
+        return "".join(rng.choice(string.ascii_letters) for _ in range(rng.randint(14, 40)))
+    value = [rng.choice(ALNUM) for _ in range(rng.randint(5, 16))] + [rng.choice("!@$.:&#%*?^+-_") for _ in range(rng.randint(1, 3))] + [rng.choice(string.digits)]
+    if rng.random() < 0.5:  # a word with some letters replaced
+        value = [*_words(rng, 1).capitalize().replace("o", "0").replace("a", "4"), *value[-4:]]
+    else:
+        rng.shuffle(value)
+    return "".join(value)
+
+
+def _private_key(rng: random.Random) -> str:
+    kind = rng.choice(["RSA ", "EC ", "OPENSSH ", ""])
+    lines = ["".join(rng.choice(ALNUM + "+/") for _ in range(64)) for _ in range(rng.randint(3, 25))]
+    return "\n".join([f"-----BEGIN {kind}PRIVATE KEY-----", *lines, f"-----END {kind}PRIVATE KEY-----"])
+
+
 def _words(rng: random.Random, n: int) -> str:
     parts = ["th", "er", "on", "an", "re", "he", "in", "ed", "nd", "ha", "at", "en", "es", "of", "or", "nt", "ea", "ti", "to", "it", "st", "io", "le", "is", "ou", "ar", "as", "de", "rt", "ve"]
     return " ".join("".join(rng.choice(parts) for _ in range(rng.randint(1, 5))) for _ in range(n))
@@ -70,6 +94,13 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[Finding]:
         is_secret = i % 2 == 0
         if is_secret:
             line, value = rng.choice(SECRET_LINES), _random_value(rng)
+            kind = rng.random()
+            if kind < 0.3:
+                line, value = rng.choice(ASSIGNMENTS), _password(rng)
+            elif kind < 0.35:
+                line, value = rng.choice(["{}", 'key = "{}"', "private_key: {}"]), _private_key(rng)
+        elif rng.random() < 0.25:  # an ordinary value or word after such a name
+            line, value = rng.choice(ASSIGNMENTS), rng.choice([*ORDINARY_VALUES, *[_words(rng, 1)] * 15])
         elif rng.random() < 0.2:  # a placeholder in place of a secret
             word = rng.choice(["token", "secret", "password", "key"])
             line, value = rng.choice(SECRET_LINES), rng.choice(PLACEHOLDERS).format(word, rng.randint(1, 999))

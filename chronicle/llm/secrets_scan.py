@@ -1,6 +1,7 @@
 """Scan of documents for credentials.
 
-Every long run of key-like characters with a digit is a candidate.  A random forest then removes the false
+Candidates are long runs of key-like characters with a digit, every value assigned to a name that speaks of
+secrets, whatever its length and characters, and whole private keys.  A random forest then removes the false
 positives, such as checksums, identifiers and numbers, by the candidate's length, character transitions and
 dictionary coverage, by the path it may be part of, by the words around it, and by the formats of known keys.
 """
@@ -34,6 +35,13 @@ _DIGIT = np.isin(np.arange(256), np.frombuffer(b"0123456789", dtype=np.uint8))
 #: Neighbouring words that go with secrets, and with values that only look like them.
 SECRET_WORDS = re.compile(r"token|secret|passw|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|auth|bearer|credential|x-api")
 HARMLESS_WORDS = re.compile(r"commit|sha\d*|md5|checksum|hash|digest|integrity|revision|uuid|guid|etag|blob|build|image|order|version|\bid\b|card|phone")
+#: Values assigned to such a name, in quotes or up to the next white space, and private keys, also cut off ones.
+_ASSIGNED = re.compile(
+    rb"(?:token|secret|passw|passphrase|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential|auth)[\w-]*[\"']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:(?:bearer|basic)[ \t]+)?"
+    rb"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"'][^\s\"']*))",
+    re.IGNORECASE,
+)
+_PRIVATE_KEY = re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----BEGIN)[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----|[A-Za-z0-9+/=\s]*)")
 _PATH = re.compile(r"(?:https?:/|[\w.-]+)?(?:/[\w.-]+)*/[\w.-]*$")
 _WORDS = re.compile(r"[a-z]{4,}")
 
@@ -76,6 +84,16 @@ def describe(before: str, value: str, after: str, dictionary: frozenset[str]) ->
     ]
 
 
+def _named_values(block: Block) -> list[tuple[int, int]]:
+    """Start and end of the values assigned to secret-like names, and of private keys."""
+    out = []
+    for low, high in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
+        text = block.data[low:high].tobytes()
+        out += [(low + m.start(), low + m.end()) for m in _PRIVATE_KEY.finditer(text)]
+        out += [(low + m.start(m.lastindex), low + m.end(m.lastindex)) for m in _ASSIGNED.finditer(text)]
+    return out
+
+
 class SecretFinder:
     """Finds the secrets in blocks of texts."""
 
@@ -99,6 +117,8 @@ class SecretFinder:
             starts[i] += name.end() if name else 0
         long = ends - starts >= LEAST_LENGTH
         starts, ends = starts[long], ends[long]
+        both = sorted({*zip(starts.tolist(), ends.tolist()), *_named_values(block)})
+        starts, ends = np.array(both, dtype=np.int64).reshape(-1, 2).T
         owner = block.owner(starts)
         rows = []
         for own, a, b in zip(owner, starts, ends):
@@ -108,19 +128,29 @@ class SecretFinder:
         return owner, starts, ends, self._forest.predict(np.array(rows))
 
 
+def _secrets(finder: SecretFinder, block: Block, least_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The candidates that score high enough; those that overlap are one, with the highest score."""
+    owner, starts, ends, scores = finder(block)
+    hit = scores >= least_score
+    owner, starts, ends, scores = owner[hit], starts[hit], ends[hit], scores[hit]
+    if not len(owner):
+        return owner, starts, ends, scores
+    reach = np.maximum.accumulate(ends)
+    first = np.flatnonzero(np.concatenate(([True], starts[1:] >= reach[:-1])))
+    return owner[first], starts[first], np.maximum.reduceat(ends, first), np.maximum.reduceat(scores, first)
+
+
 def _scan(finder: SecretFinder, least_score: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
-                owner, starts, ends, scores = finder(block)
-                hit = scores >= least_score
-                owner, starts, ends, scores = owner[hit], starts[hit], ends[hit], scores[hit]
+                owner, starts, ends, scores = _secrets(finder, block, least_score)
                 characters = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80, dtype=np.int64))) if len(owner) else np.zeros(1, np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(pa.array(owner + block.first)),
                         pa.array(characters[starts] - characters[block.offsets[owner]] if len(owner) else [], pa.int64()),
-                        pa.array(ends - starts, pa.int64()),
+                        pa.array(characters[ends] - characters[starts] if len(owner) else [], pa.int64()),
                         pa.array([block.data[a:b].tobytes().decode() for a, b in zip(starts, ends)], pa.string()),
                         pa.array(scores, pa.float64()),
                     ],
@@ -136,10 +166,9 @@ def _redact(finder: SecretFinder, least_score: float, columns: list[str]):
             texts = batch.column("text")
             changed: dict[int, str] = {}
             for block in blocks(texts):
-                owner, starts, ends, scores = finder(block)
-                hit = scores >= least_score
-                for own in np.unique(owner[hit]):
-                    mine = hit & (owner == own)
+                owner, starts, ends, _ = _secrets(finder, block, least_score)
+                for own in np.unique(owner):
+                    mine = owner == own
                     cuts = [block.offsets[own], *np.column_stack((starts[mine], ends[mine])).ravel(), block.offsets[own + 1]]
                     kept = [block.data[a:b].tobytes().decode() for a, b in zip(cuts[::2], cuts[1::2])]
                     changed[block.first + int(own)] = MASK.join(kept)
