@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronicle.llm.byte_bpe import encode_digests
+from chronicle.llm.embedding_classes import embedding_classes
 from chronicle.llm.html_text import extract_main_text
 from chronicle.llm.language_id import identify_languages
 from chronicle.llm.line_labels import judge_quality
@@ -66,3 +67,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeated_byte_digests(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every embedding among those of its label."""
+    return embedding_classes(table(spark, data_dir, "embeddings"))
