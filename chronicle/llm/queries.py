@@ -14,6 +14,7 @@ from chronicle.llm.near_duplicates import near_duplicate_classes
 from chronicle.llm.packing import pack_documents
 from chronicle.llm.passage_dedup import repeated_byte_digests
 from chronicle.llm.paths import table
+from chronicle.llm.phrase_mining import collocations
 from chronicle.llm.secrets_scan import find_secrets
 from chronicle.llm.sharding import place_in_shards
 from chronicle.llm.topk_search import top_k_search
@@ -72,3 +73,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every embedding among those of its label."""
     return embedding_classes(table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    return collocations(table(spark, data_dir, "documents"))
