@@ -14,7 +14,6 @@ found exactly: two similar texts share one of their rarest shingles, and only su
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronicle.llm.components import connected_components
-from chronicle.llm.textbytes import Block, blocks, mix
+from chronicle.llm.textbytes import Block, blocks, free_memory, mix
 from chronicle.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: At a similarity of 0.8 two texts miss each other in all bands once in 600 times.
-BANDS, BAND_ROWS = 16, 5
+#: At a similarity of 0.8 two texts miss each other in all bands once in 500 times.
+BANDS, BAND_ROWS = 12, 4
 #: Counters of the corpus-wide document frequencies; shingles share them by hash.
 COUNTERS, COUNTER_CHUNK = 1 << 20, 1 << 12
 #: How much more the rarest shingle weighs than one that all documents have.  It is small because a large
@@ -40,7 +39,7 @@ STREAM_TEXTS = 1000
 
 _HASH_BITS = 44
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
-_LEVELS, _LEVELS_PER_DOUBLING, _ROWS = 32, 8, 2048
+_LEVELS, _LEVELS_PER_DOUBLING = 32, 8
 _RAREST = "shingle long, node long, component long, size double, rest double, leads boolean"
 #: Keeps sums of weights that are equal but for rounding from missing a bound.
 _ROUNDING = 1 - 1e-9
@@ -101,40 +100,84 @@ def weight_levels(hashes: np.ndarray, counts: np.ndarray, rarity: np.ndarray) ->
     return np.minimum(_LEVELS - 1, np.round(_LEVELS_PER_DOUBLING * np.log2(weight))).astype(np.int64)
 
 
-@lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray]:
-    """For every draw, weight level and row of random numbers: the value to minimise, in the high half, and the step t."""
-    rng = np.random.default_rng(5)
-    shape = (BANDS * BAND_ROWS, 1, _ROWS)
-    r, c, beta = rng.gamma(2, 1, shape), rng.gamma(2, 1, shape), rng.random(shape)
-    log_weight = (np.arange(_LEVELS) / _LEVELS_PER_DOUBLING * np.log(2))[None, :, None]
-    t = np.floor(log_weight / r + beta)
-    value = np.log(c) - r * (t - beta) - r
-    low, high = value.min(), value.max()
-    scaled = ((value - low) / (high - low) * (2**32 - 1)).astype(np.uint64) << np.uint64(32)
-    return scaled.reshape(shape[0], -1), t.astype(np.int64).reshape(shape[0], -1)
+# Both r and c follow the gamma distribution of shape 2, whose tail beyond x is exp(log1p(x) - x).  Near 0, x grows
+# with the square root of either -log(tail) or 1 - tail, so tables hold the ratio of the two.
+_X = np.linspace(0, 8, 1 << 14)[1:] ** 2
+_TAIL, _BODY = np.sqrt(_X - np.log1p(_X)), np.sqrt(-np.expm1(np.log1p(_X) - _X))
+_R_STEP, _C_STEP = 8 / (1 << 14), 1 / (1 << 14)
+_R, _C = (np.interp((np.arange((1 << 14) + 1) + 0.5) * step, of, _X / of) for step, of in ((_R_STEP, _TAIL), (_C_STEP, _BODY)))
+
+
+def _samples(own: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Improved consistent weighted sampling: the value to minimise and the step t of shingles with random bits ``own``."""
+    tail = np.sqrt(-np.log(((own & np.uint64(0xFFFFFFFF)).astype(np.float64) + 0.5) / 2**32))
+    body = np.sqrt(((own >> np.uint64(32)).astype(np.float64) + 0.5) / 2**32)
+    r, c = tail * _R[(tail / _R_STEP).astype(np.int64)], body * _C[(body / _C_STEP).astype(np.int64)]
+    beta = (mix(own) >> np.uint64(11)).astype(np.float64) / 2**53
+    t = np.floor(log_weights / r + beta)
+    return np.log(c) - r * (t - beta + 1), t
+
+
+def _cutoffs() -> np.ndarray:
+    """By level of weight and the 8 upper bits of r: the greatest 32 bits of c that can give a value within reach.
+
+    The value is at least log(c) - r - log(weight), whatever beta is.
+    """
+    greatest_r = np.interp(np.sqrt(-np.log(np.maximum(np.arange(256), 1e-300) / 256)), _TAIL, _X) * 1.001
+    reach = 2.0 ** ((np.arange(_REACH_LEVELS) + 1 - _REACH_LEVELS) / 4 + 1)
+    c = np.minimum(reach[:, None] * np.exp(greatest_r), 60)
+    cutoffs = np.ceil(-np.expm1(np.log1p(c) - c) * 2**32)
+    cutoffs[:, 0] = 2**32
+    return np.minimum(cutoffs, 2**32 - 1).astype(np.uint64).ravel()
+
+
+_REACH_LEVELS = 128
+_CUTOFFS = _cutoffs()
+
+
+def draws(hashes: np.ndarray, log_weights: np.ndarray, first: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each draw, the shingle drawn for every document and its step; documents start at ``first``.
+
+    All random numbers come from a shingle's own hash.  The smallest value of a document with weights of sum W is
+    below log(8 / W) but for one draw in 3,000, so only shingles that can get there are looked at closely.
+    """
+    size = np.diff(first, append=len(hashes))
+    weights = np.exp(log_weights)
+    limit = np.repeat(np.log(8 / np.add.reduceat(weights, first)), size)
+    reach = (limit + log_weights) / np.log(2)
+    level = np.clip(np.ceil((reach - 1) * 4) + _REACH_LEVELS - 1, 0, _REACH_LEVELS - 1).astype(np.uint64) << np.uint64(8)
+    owner = np.repeat(np.arange(len(first)), size)
+    for number in range(count):
+        own = mix(hashes + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64))
+        near = np.flatnonzero(own >> np.uint64(32) <= _CUTOFFS[level | (own >> np.uint64(24) & np.uint64(0xFF))])
+        value, t = _samples(own[near], log_weights[near])
+        missed = np.bincount(owner[near[value <= limit[near]]], minlength=len(first)) == 0
+        if missed.any():
+            near = np.union1d(near, np.flatnonzero(missed[owner]))
+            value, t = _samples(own[near], log_weights[near])
+        starts = np.flatnonzero(np.diff(owner[near], prepend=-1))
+        lowest = np.flatnonzero(value == np.repeat(np.minimum.reduceat(value, starts), np.diff(starts, append=len(near))))
+        lowest = lowest[np.flatnonzero(np.diff(owner[near[lowest]], prepend=-1))]
+        yield near[lowest], t[lowest]
 
 
 def band_keys(block: Block, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The documents that have a shingle, and their keys by band."""
     owner, hashes, counts = shingles(block)
     first = np.flatnonzero(np.diff(owner, prepend=-1))
-    if not len(first):
-        return owner, np.zeros((0, BANDS), dtype=np.int64)
-    # The random numbers of a shingle are a row of the table; of two in one row, the smaller hash goes first.
-    row = weight_levels(hashes, counts, rarity) * _ROWS + (mix(hashes) & np.uint64(_ROWS - 1)).astype(np.int64)
-    place = np.arange(len(hashes), dtype=np.uint64)
-    values, steps = _draws()
     keys = np.zeros((len(first), BANDS), dtype=np.uint64)
-    for k, (value, step) in enumerate(zip(values, steps)):
-        drawn = (np.minimum.reduceat(value[row] | place, first) & np.uint64(2**32 - 1)).astype(np.int64)
-        keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] * np.uint64(31) + mix(hashes[drawn]) + step[row[drawn]].astype(np.uint64))
+    if len(first):
+        log_weights = weight_levels(hashes, counts, rarity) * (np.log(2) / _LEVELS_PER_DOUBLING)
+        for number, (drawn, t) in enumerate(draws(hashes, log_weights, first, BANDS * BAND_ROWS)):
+            band = number // BAND_ROWS
+            keys[:, band] = mix(keys[:, band] * np.uint64(31) + mix(hashes[drawn]) + t.astype(np.int64).view(np.uint64))
     return owner[first], keys.view(np.int64)
 
 
 def _sign(rarity: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            free_memory()
             for block in blocks(batch.column("text")):
                 owner, keys = band_keys(block, rarity)
                 whole = block.hashes(block.offsets[owner], block.offsets[owner + 1]).view(np.int64)
