@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronicle.llm.textbytes import Block, blocks, mix
+from chronicle.llm.textbytes import Block, blocks, free_memory, mix
 from chronicle.session import ensure_checkpoint_dir
 
 LONGEST, LEAST_COUNT, BEST = 5, 100, 2000
@@ -29,7 +29,7 @@ SAMPLE_EVERY, SAMPLE_SHARE = 8, 0.3
 #: Bits for each proposed phrase, and the greatest size of the table: 2**28 bits are 32 MB.
 BITS_EACH, MOST_BITS = 32, 28
 
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 20
 _BUCKET_BYTES = 1 << 12  # of Spark's bitmap functions
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -101,6 +101,7 @@ class _Phrases:
 
 
 def _phrases(batch: pa.RecordBatch) -> Iterator[_Phrases]:
+    free_memory()
     languages = batch.column("lang_hash").to_numpy().view(np.uint64)
     for block in blocks(batch.column("text"), _BLOCK_BYTES):
         yield _Phrases(block, languages[block.first :])

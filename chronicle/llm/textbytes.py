@@ -35,6 +35,11 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def free_memory() -> None:
+    """Give back the Arrow memory that is no longer used: Python workers stay, and later stages need it."""
+    pa.default_memory_pool().release_unused()
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit values over all their bits (a bijection)."""
     h = h ^ (h >> np.uint64(30))
