@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronicle.llm.repeats import repeat_classes
-from chronicle.llm.textbytes import Block, RangeHash, blocks, mix
+from chronicle.llm.textbytes import Block, RangeHash, blocks, free_memory, mix
 from chronicle.session import ensure_checkpoint_dir
 
 #: Bytes of a string, and of an anchor in it.
 LENGTH, ANCHOR = 100, 24
 #: Bytes that are suffix sorted together.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
 #: Runs of one anchor that a task compares; the strings of more frequent anchors are compared across tasks.
 ANCHOR_RUNS = 20_000
 
@@ -75,6 +75,7 @@ _RUNS = "anchor long, content long, id long, tag long, place long, cut_end long"
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All runs; those that recur inside a batch come as cuts already, which spares the frequent ones the shuffle."""
     for batch in batches:
+        free_memory()
         batch = batch.sort_by([("id", "ascending"), ("tag", "ascending")])
         ids, tags = batch.column("id").to_numpy(), batch.column("tag").to_numpy()
         new = np.concatenate(([True], (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])))[: len(ids)]
@@ -143,6 +144,7 @@ def _shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """
     waiting, size, group = [], 0, None
     for batch in batches:
+        free_memory()
         for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "part", "id", "tag", "place", "passage", "is_split"))):
             if row[:2] != group and size >= SORTED_BYTES:
                 yield _compare_runs(waiting)
@@ -213,7 +215,7 @@ def earlier_passages(documents: DataFrame) -> DataFrame:
     wanted = runs.where("cut_end IS NULL AND copy = 1 AND contested")
     run = F.struct("anchor", F.pmod("content", "parts").alias("part"), (F.col("parts") > 1).alias("is_split"), "place")
     wanted = wanted.groupBy("id", "tag").agg(F.collect_set(run).alias("runs"))  # no more than a text has
-    passages = texts.join(wanted.hint("shuffle_hash"), ["id", "tag"]).select("id", "tag", "text", "runs").mapInArrow(_passages, _PASSAGES)
+    passages = texts.join(wanted, ["id", "tag"]).select("id", "tag", "text", "runs").mapInArrow(_passages, _PASSAGES)
     shared = passages.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(_shared_strings, _CUTS)
     # Strings left over from split anchors are settled by hash; every other row is a cut already.
     key = F.coalesce("string", F.xxhash64("id", "tag", "start"))
@@ -268,6 +270,7 @@ def _shorten(columns: list[str]):
                 if cuts and texts[i]:
                     data = texts[i].encode()
                     texts[i] = _keep(data, [_whole_characters(data, cut) for cut in _merged(cuts)]).decode()
+            free_memory()
             fields["text"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(list(fields.values()), names=columns)
 
@@ -284,7 +287,7 @@ def repeated_byte_digests(documents: DataFrame) -> DataFrame:
     ignored.
     """
     # The same columns as in the search for passages, so that both share one shuffle of the texts.
-    found = _identified(documents).join(earlier_passages(documents).hint("shuffle_hash"), ["id", "tag"], "left")
+    found = _identified(documents).join(earlier_passages(documents), ["id", "tag"], "left")
     found = found.select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "text", "cuts")
     return found.mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
@@ -292,5 +295,5 @@ def repeated_byte_digests(documents: DataFrame) -> DataFrame:
 def without_earlier_passages(documents: DataFrame) -> DataFrame:
     """The same rows and columns with repeated passages cut from ``text``; characters cut in part stay whole."""
     rows = _identified(documents, F.struct(*documents.columns).alias("row")).drop("text")
-    found = rows.join(earlier_passages(documents).hint("shuffle_hash"), ["id", "tag"], "left").select("row", "cuts")
+    found = rows.join(earlier_passages(documents), ["id", "tag"], "left").select("row", "cuts")
     return found.mapInArrow(_shorten(documents.columns), documents.schema)
