@@ -57,6 +57,10 @@ class _Files:
     def mkdirs(self, p: str) -> None:
         self.fs.mkdirs(self.path(p))
 
+    def names(self, p: str) -> list[str]:
+        """Names of what lies in a folder; none if it does not exist."""
+        return [st.getPath().getName() for st in self.fs.listStatus(self.path(p))] if self.exists(p) else []
+
     def rename(self, src: str, dst: str) -> None:
         if not self.fs.rename(self.path(src), self.path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
