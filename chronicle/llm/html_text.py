@@ -36,12 +36,19 @@ NOISE_WORDS = re.compile(
     r"pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: The same words where they can also name a part of the article, such as a discussion or share prices.  Inside an
+#: article they mark only containers without running text.
+AMBIGUOUS_WORDS = re.compile(r"^(?:banner|discussion|menu|nav\w*|notices?|promo\w*|related|respond|share|sharing|social|sponsor\w*|subscribe|widgets?)$", re.IGNORECASE)
 #: Characters from which a block counts as running text.
 RUNNING_TEXT = 80
 #: Width of the smoothing in blocks, and the share of the best region's ratio that makes a region content.
 SMOOTHING, CONTENT_SHARE = 1.0, 0.5
 
 
+def _noise_words(names: str) -> list[str]:
+    return [word.group().strip(" \t\n\f\r_-") for word in NOISE_WORDS.finditer(names)]
+
+
 class _Blocks(HTMLParser):
     """Collects (region, text, tags, mark) for every block of text outside of noise.
 
@@ -53,6 +60,7 @@ class _Blocks(HTMLParser):
         self.found: list[tuple[int, str, int, int]] = []
         self.around = [0]  # the mark around each mark
         self.cleared = {0}  # marks of containers that hold an article
+        self.ambiguous: set[int] = set()  # marks inside an article that may name a part of it
         self._open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # tag, region, whether its text is noise, mark
         self.has_article = False
         self._text: list[str] = []
@@ -73,7 +81,7 @@ class _Blocks(HTMLParser):
             self._text.append(" ")
         if tag in VOID_TAGS:
             return
-        if tag == "p" and self._inside("p"):
+        if tag in BLOCK_TAGS and self._in_paragraph():
             self._close("p")
         _, region, noise, mark = self._open[-1]
         if not noise:
@@ -83,10 +91,12 @@ class _Blocks(HTMLParser):
             if tag in ("article", "main"):
                 self.has_article = self.has_article or not noise
                 self.cleared.update(m for *_, m in self._open)
-            elif not noise and tag not in ("html", "body") and any(k in ("class", "id", "role") and v and NOISE_WORDS.search(v) for k, v in attrs):
+            elif not noise and tag not in ("html", "body") and (words := [w for k, v in attrs if k in ("class", "id", "role") and v for w in _noise_words(v)]):
                 if tag in BLOCK_TAGS:
                     self.around.append(mark)
                     mark = len(self.around) - 1
+                    if in_article and all(AMBIGUOUS_WORDS.match(w) for w in words):
+                        self.ambiguous.add(mark)
                 else:
                     noise = True
             if tag in REGION_TAGS and not in_article:
@@ -104,12 +114,19 @@ class _Blocks(HTMLParser):
         if self._inside(tag):
             self._close(tag)
 
+    def _in_paragraph(self) -> bool:
+        """Whether a paragraph is open that the next block ends; no block stands inside one."""
+        for name, *_ in reversed(self._open):
+            if name in BLOCK_TAGS or name in NOISE_TAGS:
+                return name == "p"
+        return False
+
     def _inside(self, tag: str) -> bool:
-        """Whether that element is open; a paragraph does not reach out of its container."""
+        """Whether an end tag closes an open element: of a container around it only that of another container can."""
         for name, *_ in reversed(self._open):
             if name == tag:
                 return True
-            if tag not in REGION_TAGS and name in REGION_TAGS:
+            if tag not in REGION_TAGS and (name in REGION_TAGS or name in NOISE_TAGS) or tag not in BLOCK_TAGS and name in BLOCK_TAGS:
                 return False
         return False
 
@@ -137,6 +154,9 @@ def _content_blocks(parser: _Blocks) -> list[tuple[int, str, int]]:
             mark = parser.around[mark]
         return found
 
+    for _, text, _, mark in parser.found:
+        if mark in parser.ambiguous and len(text) >= RUNNING_TEXT:
+            parser.cleared.add(mark)
     while True:
         running = {0: 0}
         for _, text, _, mark in parser.found:
