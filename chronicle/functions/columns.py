@@ -23,13 +23,14 @@ def col_of(c: str | Column) -> Column:
 
 
 def parse_measure(c: str | Column) -> Column:
-    """Text measure -> double; suppressed, blank, comma-grouped or other text -> NULL.
+    """Text measure -> double; suppressed, blank, comma-grouped or other text -> NULL, and so are numbers too large for a double.
 
     Works the same with ANSI mode on or off because the cast is a ``try_cast``
     behind a pattern guard.
     """
     c = col_of(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def strip_space(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronicle.plans import analytics, checks, disparities, gold, hotspots, overview, revisions, risk, star, trends
+from chronicle.plans import analytics, checks, disparities, gold, hotspots, intervals, overview, releases, revisions, risk, star, trends, upkeep
 from chronicle.schema import CATALOG_SCHEMA
 from chronicle.session import shared_dir
 from chronicle.sinks import publish_partitioned, publish_table, read_partitioned, read_published
@@ -301,6 +301,10 @@ def county_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.county_hot_spots(_raw(spark, data_dir), read_locations(spark, data_dir))
 
 
+def places_clearly_apart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.places_clearly_apart(_raw(spark, data_dir), read_locations(spark, data_dir))
+
+
 def series_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.series_year_gaps(_obs(spark, data_dir))
 
@@ -322,6 +326,26 @@ def observation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.observation_versions(read_updates(spark, data_dir))
 
 
+def values_known_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    return releases.values_known_at_month_end(read_updates(spark, data_dir))
+
+
+def release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The released observations against those with all revisions applied."""
+    base = _raw(spark, data_dir)
+    return releases.release_comparison(base, revisions.refreshed_observations(base, read_updates(spark, data_dir)))
+
+
+def observation_store_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores all observations, applies the revisions month by month and reports what each month did."""
+    return upkeep.observation_store_upkeep(_raw(spark, data_dir), read_updates(spark, data_dir), output_folder(spark, "observation-store", data_dir))
+
+
+def trends_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes both trend tables, corrects them by the revisions and returns their rows."""
+    return upkeep.trends_incremental_refresh(_raw(spark, data_dir), read_updates(spark, data_dir), output_folder(spark, "trend-upkeep", data_dir))
+
+
 def updates_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.updates_late_arrivals(read_updates(spark, data_dir))
 

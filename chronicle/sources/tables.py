@@ -44,8 +44,8 @@ def read_csv_delivery(spark: SparkSession, path: str, schema: T.StructType, mult
     ignored, and a missing one raises ``ValueError``.  Quotes inside a quoted
     text are doubled, an empty field is NULL, and spaces are kept.  A record
     is malformed if its number of fields differs from the header's, or if a
-    whole-number column holds anything else.  ``multi_line`` accepts line
-    breaks inside quotes; it is off by default, as Spark then reads each file
+    whole-number column holds anything else.  Blank lines are no records.
+    ``multi_line`` accepts line breaks inside quotes; it is off by default, as Spark then reads each file
     in one task.
     """
     quoting = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
@@ -58,9 +58,9 @@ def read_csv_delivery(spark: SparkSession, path: str, schema: T.StructType, mult
     quoting["columnNameOfCorruptRecord"] = "wrong"
     if multi_line:
         found = spark.read.schema(texts).options(**quoting, header=True, multiLine=True).csv(path)
-        found = found.select(F.struct(*texts.names).alias("row")).withColumn("value", F.coalesce("row.wrong", F.to_csv(F.col("row").dropFields("wrong"), quoting)))
+        found = found.select(F.struct(*texts.names).alias("row")).withColumn("value", F.coalesce("row.wrong", F.to_csv(F.col("row").dropFields("wrong"), quoting))).where(F.trim("value") != "")
     else:
-        lines = spark.read.text(path)
+        lines = spark.read.text(path).where(F.trim("value") != "")
         header = lines.first()  # every file of a delivery starts with it
         lines = lines.where(F.col("value") != F.lit(header.value if header else ""))
         found = lines.select("value", F.from_csv("value", texts.simpleString()[7:-1].replace(":", " "), quoting).alias("row"))

@@ -46,6 +46,14 @@ def test_line_breaks_in_quotes_are_an_option(spark, scratch):
     assert [tuple(r) for r in rows.collect()] == [(2010, "a", "one\ntwo", 5)]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_blank_lines_are_no_records(spark, scratch, multi_line):
+    path = _csv(scratch, "\nYearStart,Topic,Question,LocationID\n2010,a,q,5\n\n  \n2011,b,q,6\n\n")
+    rows, malformed = read_csv_delivery(spark, path, SCHEMA, multi_line)
+    assert sorted(tuple(r) for r in rows.collect()) == [(2010, "a", "q", 5), (2011, "b", "q", 6)]
+    assert malformed.isEmpty()
+
+
 def test_missing_column_is_an_error(spark, scratch):
     with pytest.raises(ValueError, match="Topic"):
         read_csv_delivery(spark, _csv(scratch, "YearStart,Question,LocationID\n1,a,2\n"), SCHEMA)
