@@ -7,7 +7,7 @@ candidates, and the similarity of their full shingle sets decides.
 
 Equal texts are one from the start.  Within a band's bucket, each text is compared with the bucket's first
 one and with its neighbour, not with all others, and so are the classes that stay apart, as long as this
-links any.  That settles most texts.  Where a bucket still holds several classes, the remaining links are
+links many.  That settles most texts.  Where a bucket still holds several classes, the remaining links are
 found exactly: two similar texts share one of their rarest shingles, and only such pairs are compared.
 """
 
@@ -34,6 +34,8 @@ COUNTERS, COUNTER_CHUNK = 1 << 20, 1 << 12
 #: family of near copies makes its common text frequent, and its members' own edits would outweigh it.
 RARITY_WEIGHT = 0.2
 
+#: Share of the compared neighbours that must be similar for another turn; below it the exact search does the rest.
+WORTHWHILE = 0.1
 #: Texts that one stream compares with the same partner.
 STREAM_TEXTS = 1000
 
@@ -327,7 +329,7 @@ def near_duplicate_classes(documents: DataFrame, least_similarity: float = LEAST
 
     classes = buckets.select("node", F.col("node").alias("component")).distinct()
     spark = documents.sparkSession
-    tested = spark.createDataFrame([], "a long, b long")
+    tested = links = nothing = spark.createDataFrame([], "a long, b long")
     in_bucket = Window.partitionBy("band", "key").orderBy("node")
     while True:
         # One text of each class in a bucket meets the bucket's first one and the one before it.
@@ -335,16 +337,18 @@ def near_duplicate_classes(documents: DataFrame, least_similarity: float = LEAST
         met = present.select(F.col("node").alias("a"), F.array(F.first("node").over(in_bucket), F.lag("node").over(in_bucket)).alias("met"))
         met = met.select("a", F.explode("met").alias("b"))
         pairs = met.where("b IS NOT NULL AND a <> b").distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
-        if pairs.isEmpty():
+        compared = pairs.count()
+        if not compared:
             break
-        found = _similar(pairs, texts, rarity, least_similarity).checkpoint()
+        links = _similar(pairs, texts, rarity, least_similarity).checkpoint()
         tested = tested.unionByName(pairs)
-        if found.isEmpty():
+        if links.count() < WORTHWHILE * compared:
             break
-        classes = _joined_classes(classes, found)
+        classes, links = _joined_classes(classes, links), nothing
     pairs = _pairs_left(buckets, classes, texts, rarity, least_similarity).join(tested, ["a", "b"], "left_anti").checkpoint()
-    if not pairs.isEmpty():
-        classes = _joined_classes(classes, _similar(pairs, texts, rarity, least_similarity))
+    links = links.unionByName(_similar(pairs, texts, rarity, least_similarity)).checkpoint()
+    if not links.isEmpty():
+        classes = _joined_classes(classes, links)
 
     # Equal texts share a node, and the classes of nodes are those of their texts.
     member = signed.join(distinct.select("text_hash", "whole_hash", "node"), ["text_hash", "whole_hash"])
