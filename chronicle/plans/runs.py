@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronicle.plans import analytics, checks, disparities, gold, hotspots, intervals, overview, releases, revisions, risk, star, trends, upkeep
+from chronicle.plans import analytics, checks, disparities, gold, hotspots, intervals, overview, releases, revisions, risk, star, summaries, trends, upkeep
 from chronicle.schema import CATALOG_SCHEMA
 from chronicle.session import shared_dir
 from chronicle.sinks import publish_partitioned, publish_table, read_partitioned, read_published
@@ -305,6 +305,10 @@ def places_clearly_apart(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.places_clearly_apart(_raw(spark, data_dir), read_locations(spark, data_dir))
 
 
+def year_range_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.year_range_summaries(_obs(spark, data_dir), output_folder(spark, "year-ranges", data_dir))
+
+
 def series_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.series_year_gaps(_obs(spark, data_dir))
 
