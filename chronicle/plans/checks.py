@@ -101,13 +101,20 @@ def catalog_reference_check(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def topic_question_profile(raw: DataFrame) -> DataFrame:
     """Per (Topic, QuestionID): volume, usable values, question spellings, value types, years, places."""
-    return raw.groupBy("Topic", "QuestionID").agg(
+    # Several distinct counts copy every row they read, so they read the distinct combinations only.
+    combinations = raw.groupBy("Topic", "QuestionID", "Question", "DataValueTypeID", "LocationID").agg(
         F.count(F.lit(1)).alias("Rows"),
         F.count(_value()).alias("ValueRows"),
-        F.count_distinct("Question").alias("QuestionTexts"),
-        F.sort_array(F.collect_set("DataValueTypeID")).alias("ValueTypes"),
         F.min("YearStart").alias("MinYear"),
         F.max("YearStart").alias("MaxYear"),
+    )
+    return combinations.groupBy("Topic", "QuestionID").agg(
+        F.sum("Rows").alias("Rows"),
+        F.sum("ValueRows").alias("ValueRows"),
+        F.count_distinct("Question").alias("QuestionTexts"),
+        F.sort_array(F.collect_set("DataValueTypeID")).alias("ValueTypes"),
+        F.min("MinYear").alias("MinYear"),
+        F.max("MaxYear").alias("MaxYear"),
         F.count_distinct("LocationID").alias("Locations"),
     )
 
