@@ -14,7 +14,7 @@ HEX, ALNUM = "0123456789abcdef", string.ascii_letters + string.digits
 
 #: Keys that are secrets by their format alone, whatever stands around them.
 KEY_FORMAT = re.compile(
-    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9])|(?:gh[oprsu]_|github_pat_|[rs]k_live_|xox[abeprs]-|glpat-)[\w-]{16,}|-----BEGIN [A-Z ]*PRIVATE KEY-----)"
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9])|(?:gh[oprsu]_|github_pat_|[rs]k_live_|xox[abeprs]-|glpat-)[\w-]{16,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}|-----BEGIN [A-Z ]*PRIVATE KEY-----)"
 )
 #: Lines that hold a secret.
 SECRET_LINES = (
@@ -22,7 +22,15 @@ SECRET_LINES = (
     "https://api.example.com/v1?access_token={}", "aws_secret_access_key = {}", "auth_token: '{}'", "private key {}", "x-api-key: {}", 'credentials("{}")', "secret {}",
 )
 #: Lines that assign a value to a name that speaks of secrets, and values there that are none.
-ASSIGNMENTS = ("password = '{}'", 'password: "{}"', "PASSWORD={}", "passwd: {}", "db_password = {}", "secret: {}", 'api_key = "{}"', "token: {}", "pwd={}", "auth_token = '{}'")
+ASSIGNMENTS = ("password = '{}'", 'password: "{}"', "PASSWORD={}", "passwd: {}", "db_password = {}", "secret: {}", 'api_key = "{}"', "token: {}", "pwd={}", "auth_token = '{}'", "DB_PASS={}", "pass: {}")
+#: Addresses with a user's password, and what stands there when it is none.
+ADDRESSES = ("postgres://admin:{}@db.example.org/main", "mysql://root:{}@127.0.0.1:3306/shop", "redis://:{}@cache.example.org", "https://ci:{}@git.example.org/app.git", "mongodb://app:{}@mongo.example.org")
+ADDRESS_PLACEHOLDERS = ("password", "<password>", "${{PASSWORD}}", "$PASS", "****", "PASSWORD", "{{password}}", "xxxx")
+#: Words that names in program text are made of.
+NAME_WORDS = (
+    "get", "set", "user", "service", "request", "handler", "factory", "manager", "response", "builder", "default", "config", "event", "table", "index", "create", "update", "state",
+    "component", "provider", "server", "client", "from", "with", "value", "error", "message", "number", "image", "window",
+)
 ORDINARY_VALUES = (
     "None", "null", "true", "false", "required", "optional", "string", "str", "getpass()", "get_token()", "request.token", "self.password", "os.environ.get(", "<password>", "********",
     "${{PASSWORD}}", "the", "your", "config.secret", "forgotten", "Please", "invalid", "expired", "...", "1", "0", "{{", "[", "input()",
@@ -57,6 +65,7 @@ def _random_value(rng: random.Random) -> str:
             lambda: of(ALNUM, rng.randint(20, 64)),
             lambda: of(ALNUM + "+/", rng.choice([40, 44, 88])),
             lambda: "AKIA" + of(string.ascii_uppercase + string.digits, 16),
+            lambda: f"eyJ{of(ALNUM, rng.randint(15, 40))}.eyJ{of(ALNUM, rng.randint(20, 120))}.{of(ALNUM + '_-', 43)}",
             lambda: rng.choice(["ghp_", "sk_live_", "xoxb-", "glpat-"]) + of(ALNUM, rng.randint(20, 40)),
         ]
     )()
@@ -75,6 +84,12 @@ def _password(rng: random.Random) -> str:
     return "".join(value)
 
 
+def _program_name(rng: random.Random) -> str:
+    """A long name without digits, as program text has it."""
+    parts = [rng.choice(NAME_WORDS) for _ in range(rng.randint(4, 7))]
+    return parts[0] + "".join(p.capitalize() for p in parts[1:])
+
+
 def _private_key(rng: random.Random) -> str:
     kind = rng.choice(["RSA ", "EC ", "OPENSSH ", ""])
     lines = ["".join(rng.choice(ALNUM + "+/") for _ in range(64)) for _ in range(rng.randint(3, 25))]
@@ -99,6 +114,14 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[Finding]:
                 line, value = rng.choice(ASSIGNMENTS), _password(rng)
             elif kind < 0.35:
                 line, value = rng.choice(["{}", 'key = "{}"', "private_key: {}"]), _private_key(rng)
+            elif kind < 0.45:
+                line, value = rng.choice(ADDRESSES), re.sub("[@/:?#]", "!", _password(rng))
+            elif kind < 0.5:  # a key of letters alone, which nothing but its look gives away
+                line, value = rng.choice(["{}", "{}.", "key {}", "use {}", '"{}"']), "".join(rng.choice(string.ascii_letters) for _ in range(rng.randint(20, 44)))
+        elif rng.random() < 0.1:
+            line, value = rng.choice(ADDRESSES), rng.choice(ADDRESS_PLACEHOLDERS)
+        elif rng.random() < 0.12:
+            line, value = rng.choice(["{}", "{}()", "class {}", "new {}", 'name = "{}"', "import {}"]), _program_name(rng)
         elif rng.random() < 0.25:  # an ordinary value or word after such a name
             line, value = rng.choice(ASSIGNMENTS), rng.choice([*ORDINARY_VALUES, *[_words(rng, 1)] * 15])
         elif rng.random() < 0.2:  # a placeholder in place of a secret

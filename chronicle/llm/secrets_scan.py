@@ -1,7 +1,8 @@
 """Scan of documents for credentials.
 
-Candidates are long runs of key-like characters with a digit, every value assigned to a name that speaks of
-secrets, whatever its length and characters, and whole private keys.  A random forest then removes the false
+Candidates are long runs of key-like characters with a digit or a changing case, every value assigned to a name
+that speaks of secrets, whatever its length and characters, passwords in addresses, signed web tokens and whole
+private keys.  A random forest then removes the false
 positives, such as checksums, identifiers and numbers, by the candidate's length, character transitions and
 dictionary coverage, by the path it may be part of, by the words around it, and by the formats of known keys.
 """
@@ -23,6 +24,8 @@ from chronicle.llm.pretokens import tokenizer_file
 from chronicle.llm.textbytes import Block, blocks
 
 LEAST_LENGTH = 16
+#: Capitals after a small letter that make a run without a digit a candidate.
+LEAST_CASE_CHANGES = 3
 #: Bytes before and after a candidate in which its neighbours are looked for.
 CONTEXT = 48
 #: Share of the forest's votes that makes a candidate a secret.
@@ -31,19 +34,25 @@ MASK = "[SECRET]"
 
 _KEY_BYTE = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", dtype=np.uint8))
 _DIGIT = np.isin(np.arange(256), np.frombuffer(b"0123456789", dtype=np.uint8))
+_SMALL, _CAPITAL = (np.isin(np.arange(256), np.arange(ord(a), ord(a) + 26)) for a in "aA")
 
 #: Neighbouring words that go with secrets, and with values that only look like them.
-SECRET_WORDS = re.compile(r"token|secret|passw|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|auth|bearer|credential|x-api")
+SECRET_WORDS = re.compile(r"token|secret|passw|(?<![a-z])pass(?![a-z])|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|auth|bearer|credential|x-api")
 HARMLESS_WORDS = re.compile(r"commit|sha\d*|md5|checksum|hash|digest|integrity|revision|uuid|guid|etag|blob|build|image|order|version|\bid\b|card|phone")
 #: Values assigned to such a name, in quotes or up to the next white space, and private keys, also cut off ones.
 _ASSIGNED = re.compile(
-    rb"(?:token|secret|passw|passphrase|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential|auth)[\w-]*[\"']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:(?:bearer|basic)[ \t]+)?"
+    rb"(?:token|secret|passw|passphrase|(?<![a-z])pass(?![a-z])|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential|auth)[\w-]*[\"']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:(?:bearer|basic)[ \t]+)?"
     rb"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"'][^\s\"']*))",
     re.IGNORECASE,
 )
 _PRIVATE_KEY = re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----BEGIN)[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----|[A-Za-z0-9+/=\s]*)")
+#: The password of a user in an address.
+_IN_ADDRESS = re.compile(rb"://[^\s/:@\"'<>]{0,64}:([^\s/@\"']{1,256})@(?=[\w\[])")
+_BEFORE_PASSWORD = re.compile(r"://[^\s/:@\"'<>]{0,64}:$")
+_WEB_TOKEN = re.compile(rb"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}")
 _PATH = re.compile(r"(?:https?:/|[\w.-]+)?(?:/[\w.-]+)*/[\w.-]*$")
 _WORDS = re.compile(r"[a-z]{4,}")
+_INNER_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 def read_dictionary(tokenizer_dir: str | None = None) -> frozenset[str]:
@@ -58,7 +67,7 @@ def describe(before: str, value: str, after: str, dictionary: frozenset[str]) ->
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in value]
     n, lower, near = len(value), value.lower(), before.lower()
     near = near.rsplit("\n", 1)[-1]
-    parts = _WORDS.findall(lower)
+    parts = _WORDS.findall(_INNER_CAPITAL.sub(" ", value).lower())
     known = sum(len(p) for p in parts if p in dictionary)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, n - 1)
     sign = near.rstrip(" '\"(")[-1:]
@@ -81,15 +90,17 @@ def describe(before: str, value: str, after: str, dictionary: frozenset[str]) ->
         float(bool(secret)),
         float(bool(harmless)),
         float(bool(KEY_FORMAT.search(value))),
+        float(after[:1] == "@" and bool(_BEFORE_PASSWORD.search(near))),
     ]
 
 
 def _named_values(block: Block) -> list[tuple[int, int]]:
-    """Start and end of the values assigned to secret-like names, and of private keys."""
+    """Start and end of the values assigned to secret-like names, of passwords in addresses, web tokens and private keys."""
     out = []
     for low, high in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
         text = block.data[low:high].tobytes()
-        out += [(low + m.start(), low + m.end()) for m in _PRIVATE_KEY.finditer(text)]
+        out += [(low + m.start(), low + m.end()) for pattern in (_PRIVATE_KEY, _WEB_TOKEN) for m in pattern.finditer(text)]
+        out += [(low + m.start(1), low + m.end(1)) for m in _IN_ADDRESS.finditer(text)]
         out += [(low + m.start(m.lastindex), low + m.end(m.lastindex)) for m in _ASSIGNED.finditer(text)]
     return out
 
@@ -109,8 +120,10 @@ class SecretFinder:
         long = ends - starts >= LEAST_LENGTH
         starts, ends = starts[long], ends[long]
         digits = np.concatenate(([0], np.cumsum(_DIGIT[data], dtype=np.int64)))
-        with_digit = digits[ends] > digits[starts]
-        starts, ends = starts[with_digit], ends[with_digit]
+        rises = np.concatenate(([0, 0], np.cumsum(_SMALL[data[:-1]] & _CAPITAL[data[1:]], dtype=np.int64)))
+        # The first byte of a run has none of its own before it.
+        mixed = (digits[ends] > digits[starts]) | (rises[ends] - rises[np.minimum(starts + 1, ends)] >= LEAST_CASE_CHANGES)
+        starts, ends = starts[mixed], ends[mixed]
         # In "name=value" the value alone is the candidate.
         for i, (a, b) in enumerate(zip(starts, ends)):
             name = re.match(rb"[A-Za-z_-]+=(?=[^=])", data[a:b].tobytes())
