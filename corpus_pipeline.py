@@ -46,9 +46,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     first = named.select("text_hash", "doc_id").join(classes, "text_hash").groupBy("class_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
     kept = first.select("first.*").unionByName(texts.where("doc_id IS NULL").select("doc_id", "text_hash")).unionByName(wordless)
     # A hash of the id has a value for rows without one, too.
-    kept = kept.select(F.xxhash64("doc_id").alias("_id_hash"), F.col("text_hash").alias("_text_hash")).distinct()
-    keyed = docs.withColumn("_id_hash", F.xxhash64(F.col("doc_id").cast("long"))).withColumn("_text_hash", F.xxhash64("text"))
-    return keyed.dropDuplicates(["_id_hash", "_text_hash"]).join(kept, ["_id_hash", "_text_hash"], "left_semi").select(*docs.columns)
+    kept = kept.select(F.xxhash64("doc_id").alias("id_hash"), "text_hash").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash"), F.xxhash64("text").alias("text_hash"))
+    return keyed.dropDuplicates(["id_hash", "text_hash"]).join(kept, ["id_hash", "text_hash"], "left_semi").select("row.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
