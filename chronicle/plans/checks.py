@@ -55,9 +55,9 @@ def validated_observations(raw: DataFrame) -> DataFrame:
     """Every raw row with its ``reasons`` list and a ``quarantined`` flag.
 
     Publishing this one frame partitioned by ``quarantined`` writes clean and
-    quarantined rows to separate folders in a single scan and write.
+    quarantined rows to separate folders.
     """
-    return with_reasons(raw).withColumn("quarantined", F.size("reasons") > 0)
+    return with_reasons(raw).withColumn("quarantined", F.coalesce(F.size("reasons") > 0, F.lit(False)))
 
 
 def quarantined_rows(validated: DataFrame) -> DataFrame:

@@ -121,10 +121,17 @@ def publish_table(
     staging_root = f"{folder}/{STAGING}"
     staging = f"{staging_root}/{name}.parquet"
 
-    writer = df.write.mode("overwrite").option("compression", compression)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+    if partition_by and _is_flag(df.schema, partition_by):
+        # Two writes need no sorting by folder, which would spill every row of a large table.
+        (flag,) = partition_by
+        for value in (False, True):
+            part = df.where(F.col(flag) == F.lit(value)).drop(flag)
+            part.write.mode("overwrite").option("compression", compression).parquet(f"{staging}/{flag}={str(value).lower()}")
+    else:
+        writer = df.write.mode("overwrite").option("compression", compression)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(staging)
 
     if not files.has_data_file(staging) and not (partition_by and files.exists(staging)):
         raise FileNotFoundError(f"no Parquet data file was written for table {name!r} in {staging}")
@@ -186,6 +193,11 @@ def _text_columns(schema: T.StructType, names: Iterable[str]) -> list[str]:
     return [c for c in names if isinstance(schema[c].dataType, T.StringType)]
 
 
+def _is_flag(schema: T.StructType, names: Sequence[str]) -> bool:
+    """Whether the names are those of one boolean column that is never NULL."""
+    return len(names) == 1 and isinstance(schema[names[0]].dataType, T.BooleanType) and not schema[names[0]].nullable
+
+
 def read_partitioned(spark: SparkSession, folder: str, name: str, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame:
     """The rows of :func:`publish_partitioned`, empty texts in partition columns included."""
     back = read_published(spark, folder, name, schema)

@@ -184,3 +184,16 @@ def test_summaries_leave_the_stream_results_unchanged(spark, sf0001, scratch):
     assert _rows(streams.revision_state(spark, folders[0]).select("update_id", "Revisions")) == want
     report = runs.updates_ingest_monitor(spark, sf0001)
     assert _rows(streams.current_ingest_monitor(spark, folders[1]).select(*report.columns)) == _rows(report)
+
+
+def test_flagged_rows_are_published_apart_without_sorting(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts all rows"))
+    rows = spark.range(10).selectExpr("id", "id % 3 = 0 AS flag")
+    rows = rows.withColumn("flag", F.coalesce("flag", F.lit(False)))
+    for _ in range(2):  # the second run replaces the first
+        publish_table(rows, scratch, "flagged", partition_by=["flag"])
+    back = read_published(spark, scratch, "flagged", rows.schema)
+    assert sorted(map(tuple, back.collect())) == [(n, n % 3 == 0) for n in range(10)]
+    assert [r.id for r in spark.read.parquet(f"{scratch}/flagged.parquet/flag=true").orderBy("id").collect()] == [0, 3, 6, 9]
