@@ -93,8 +93,8 @@ class TrendUpkeep:
     """The published state and national trends in ``<folder>/published``, and what it takes to correct them.
 
     Every group's totals are stored, so a revision only has to take back the rows that it replaces and add its own.
-    To find those, the needed columns of all observations are stored by year and question; a delivery reads the parts
-    with its years and questions, and of these only the rows with its keys get beyond the first join.
+    To find those, the needed columns of all observations are stored; a delivery reads them, and only the rows with
+    its keys get beyond the first join.
     """
 
     TABLES = ("fact_state_trends", "fact_national_trends")

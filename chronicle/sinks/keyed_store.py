@@ -1,18 +1,21 @@
-"""A stored table that deliveries of revisions keep current, rewriting only the parts that they touch.
+"""A stored table that deliveries of revisions keep current, rewriting only a few revised rows.
 
-The rows lie in parts by a hash of some key columns.  A delivery reads the parts that hold its keys, writes them anew
-and leaves the files of all other parts as they are.  Which files make up the table is written down in a version
-folder, which is moved in place as the last step: a reader sees the table before a delivery or after it, and a
-delivery that was stopped leaves nothing but files that no version names.
+The released rows are written once, as they come.  Revisions lie beside them, in parts by a hash of some key columns,
+and stand for all released rows of their keys.  A delivery reads the parts that hold its keys, writes them anew and
+leaves all other files as they are.  So what it writes follows from the number of revisions, not from the size of the
+table.  Which files make up the table is written down in a version folder, which is moved in place as the last step:
+a reader sees the table before a delivery or after it, and a delivery that was stopped leaves nothing but files that
+no version names.
 
 ::
 
-    <folder>/rows/<name>/part=<n>/...   rows, written once and never changed
+    <folder>/rows/<name>/part=-1/...    released rows, written once and never changed
+    <folder>/rows/<name>/part=<n>/...   revised rows, likewise
     <folder>/versions/<number>/         parts (which rows folder holds each), deliveries, and a summary if there is one
 
-Revisions may arrive late.  So every key keeps the publication time and id of the revision that made it what it is,
-also where that was a deletion, and an older revision changes nothing.  Nothing is ever removed; old versions stay
-readable until your own retention rule deletes them.  One writer works on a store at a time.
+Revisions may arrive late.  So every revised key keeps the publication time and id of the revision that made it what
+it is, also where that was a deletion, and an older revision changes nothing.  Nothing is ever removed; old versions
+stay readable until your own retention rule deletes them.  One writer works on a store at a time.
 """
 
 from __future__ import annotations
@@ -25,9 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronicle.functions import null_safe_equal
+from chronicle.operators.joins import rows_with_keys, rows_without_keys
 from chronicle.operators.revisions import latest_revisions
 from chronicle.sinks.publish import _Files
 
+#: The part of all released rows.
+RELEASED = -1
 #: What a stored row says about the revision that it comes from; all NULL or false for released rows.
 ORIGIN = "_published_at timestamp, _update_id long, _deleted boolean"
 DELIVERIES = "delivery string, revisions long, keys_applied long, rows_before long, rows_after long"
@@ -37,7 +43,7 @@ Summary = Callable[[DataFrame | None, DataFrame, DataFrame], DataFrame]
 
 
 class KeyedStore:
-    """The store in ``folder`` for rows of ``schema``; ``part_by`` are the key columns that decide a row's part."""
+    """The store in ``folder`` for rows of ``schema``; ``part_by`` are the key columns that decide a revised row's part."""
 
     def __init__(
         self,
@@ -64,7 +70,7 @@ class KeyedStore:
         return self.spark.read.parquet(f"{self.folder}/versions/{self.version}/{name}.parquet")
 
     def _parts(self) -> dict[int, tuple[str, int]]:
-        """The rows folder and row count of each part, at most ``parts`` of them."""
+        """The rows folder of each part and how many of its rows are current; at most ``parts`` and the released rows."""
         return {r.part: (r.folder, r.rows) for r in self._table("parts").collect()}
 
     def _read(self, parts: dict[int, tuple[str, int]]) -> DataFrame:
@@ -73,7 +79,10 @@ class KeyedStore:
 
     def rows(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._parts()).where("NOT _deleted").select(*self.schema.names)
+        parts = self._parts()
+        revised = self._read({p: at for p, at in parts.items() if p != RELEASED})
+        released = self._read({RELEASED: parts[RELEASED]})
+        return rows_without_keys(released, revised, self.key).unionByName(revised.where("NOT _deleted")).select(*self.schema.names)
 
     def deliveries(self) -> DataFrame:
         """One row per delivery since the release."""
@@ -90,9 +99,10 @@ class KeyedStore:
     def release(self, rows: DataFrame) -> None:
         """Start anew with these rows, repeats included."""
         released = rows.select(*self.schema.names, F.lit(None).cast("timestamp").alias("_published_at"), F.lit(None).cast("long").alias("_update_id"), F.lit(False).alias("_deleted"))
-        parts = self._write(released)
-        written = self._read(parts)
-        self._commit(parts, self.spark.createDataFrame([], DELIVERIES), None, written.limit(0), written)
+        name = uuid.uuid4().hex
+        released.write.parquet(f"{self.folder}/rows/{name}/part={RELEASED}")
+        written = self._read({RELEASED: (name, 0)})
+        self._commit({RELEASED: (name, written.count())}, self.spark.createDataFrame([], DELIVERIES), None, written.limit(0), written)
 
     def apply(self, delivery: str, revisions: DataFrame) -> None:
         """Bring the rows up to date with a delivery, known by its name; one that was applied before changes nothing.
@@ -105,32 +115,44 @@ class KeyedStore:
             return
         parts = self._parts()
         payload = [c for c in self.schema.names if c not in self.key]
-        newest = latest_revisions(revisions, self.key, payload).withColumn("part", self._part()).persist()
+        held = []
+
+        def kept_for_now(rows: DataFrame) -> DataFrame:
+            held.append(rows.persist())
+            return held[-1]
+
         try:
+            newest = kept_for_now(latest_revisions(revisions, self.key, payload).withColumn("part", self._part()))
             met = {r.part for r in newest.select("part").distinct().collect()}
-            known = self._read({p: parts[p] for p in met if p in parts}).where("_update_id IS NOT NULL")
+            known = self._read({p: parts[p] for p in met if p in parts})
             beaten = (F.col("k._published_at") > F.col("n.published_at")) | ((F.col("k._published_at") == F.col("n.published_at")) & (F.col("k._update_id") >= F.col("n.update_id")))
-            won = newest.alias("n").join(known.alias("k"), null_safe_equal("n", "k", self.key) & beaten, "left_anti").persist()
+            won = kept_for_now(newest.alias("n").join(known.alias("k"), null_safe_equal("n", "k", self.key) & beaten, "left_anti"))
             counts = won.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()
-            touched = {p: parts[p] for p in (r.part for r in counts) if p in parts}
-            old = self._read(touched)
+            old = self._read({p: parts[p] for p in (r.part for r in counts) if p in parts})
             same_key = null_safe_equal("o", "w", self.key)
             came = won.select(*self.schema.names, F.col("published_at").alias("_published_at"), F.col("update_id").alias("_update_id"), (F.col("change") == "delete").alias("_deleted"))
             new = dict(parts)
+            went = old.alias("o").join(won.select(*self.key).alias("w"), same_key, "left_semi")
             if counts:
                 kept = old.alias("o").join(won.select(*self.key).alias("w"), same_key, "left_anti")
                 new |= self._write(kept.unionByName(came))
-            went = old.alias("o").join(won.select(*self.key).alias("w"), same_key, "left_semi")
+                # Released rows go with the first revision of their key.
+                first = won.select(*self.key).alias("w").join(old.alias("o"), same_key, "left_anti")
+                replaced = kept_for_now(rows_with_keys(self._read({RELEASED: parts[RELEASED]}), first, self.key))
+                folder, current = parts[RELEASED]
+                new[RELEASED] = folder, current - replaced.count()
+                went = went.unionByName(replaced)
             entry = (delivery, revisions.count(), sum(r.n for r in counts), sum(n for _, n in parts.values()), sum(n for _, n in new.values()))
             self._commit(new, log.unionByName(self.spark.createDataFrame([entry], DELIVERIES)), self.summary() if self.summarise else None, went, came)
         finally:
-            newest.unpersist()
+            for rows in held:
+                rows.unpersist()
 
     def _part(self) -> F.Column:
         return F.pmod(F.xxhash64(*self.part_by), F.lit(self.parts)).cast("int")
 
     def _write(self, rows: DataFrame) -> dict[int, tuple[str, int]]:
-        """Write whole parts into a folder of their own."""
+        """Write whole parts of revised rows into a folder of their own."""
         name = uuid.uuid4().hex
         path = f"{self.folder}/rows/{name}"
         rows.withColumn("part", self._part()).hint("rebalance", "part").write.partitionBy("part").parquet(path)
