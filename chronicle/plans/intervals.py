@@ -14,25 +14,28 @@ def places_clearly_apart(observations: DataFrame, locations: DataFrame) -> DataF
     """How many comparable places lie wholly above or below each place's confidence interval.
 
     Peers are of one type of place and have the same period, question, value type and demographic group.  Nothing
-    is paired up: the limits of a group are counted by value and added up in order.  Published limits have few decimals,
-    so a group has far fewer different limits than places.
+    is paired up: the limits of a group are put in order and counted on the way.  The places are dealt out by group
+    once, and all steps after that keep them where they are.
     """
     limits = F.array("LowConfidenceLimit", "HighConfidenceLimit")
     typed = observations.where("LowConfidenceLimit IS NOT NULL AND HighConfidenceLimit IS NOT NULL").join(locations.select("LocationID", "LocationType"), "LocationID")
     places = typed.groupBy(*NATURAL_KEY, "LocationType").agg(F.min(F.array_min(limits)).alias("Low"), F.max(F.array_max(limits)).alias("High"))
-    places = places.withColumn("_group", F.struct("LocationType", *_MEASURE))
-
-    low = F.struct(F.col("Low").alias("_value"), F.lit(1).alias("_low"), F.lit(0).alias("_high"))
-    high = F.struct(F.col("High").alias("_value"), F.lit(0).alias("_low"), F.lit(1).alias("_high"))
-    counted = places.select("_group", F.inline(F.array(low, high))).groupBy("_group", "_value").agg(F.sum("_low").alias("_low"), F.sum("_high").alias("_high"))
-    in_order = Window.partitionBy("_group").orderBy("_value")
-    counted = counted.select(
-        "_group",
-        "_value",
-        F.coalesce(F.sum("_low").over(in_order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("_above"),
-        F.coalesce(F.sum("_high").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_below"),
-        (F.sum("_low").over(Window.partitionBy("_group")) - 1).alias("_peers"),
+
+    group = ["LocationType", *_MEASURE]
+    ends = F.array(*[F.struct(F.lit(high).alias("_high"), F.col(limit).alias("_value")) for high, limit in ((False, "Low"), (True, "High"))])
+    ends = places.repartition(*group).select(*NATURAL_KEY, "LocationType", F.inline(ends))
+    # Touching intervals are not apart: of equal limits the low ones come first.
+    so_far = Window.partitionBy(*group).orderBy("_value", "_high").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = ends.select(
+        "*",
+        F.count_if(~F.col("_high")).over(so_far).alias("_lows"),
+        F.count_if("_high").over(so_far).alias("_highs"),
+        F.count_if(~F.col("_high")).over(Window.partitionBy(*group)).alias("_places"),
+    )
+    return counted.groupBy(*NATURAL_KEY, "LocationType").agg(
+        F.min(F.when(~F.col("_high"), F.col("_value"))).alias("Low"),
+        F.max(F.when(F.col("_high"), F.col("_value"))).alias("High"),
+        (F.max("_places") - 1).alias("Peers"),
+        F.max(F.when(F.col("_high"), F.col("_places") - F.col("_lows"))).alias("Above"),
+        F.max(F.when(~F.col("_high"), F.col("_highs"))).alias("Below"),
     )
-    above = counted.select("_group", F.col("_value").alias("High"), F.col("_above").alias("Above"), F.col("_peers").alias("Peers"))
-    below = counted.select("_group", F.col("_value").alias("Low"), F.col("_below").alias("Below"))
-    return places.join(above, ["_group", "High"]).join(below, ["_group", "Low"]).select(*NATURAL_KEY, "LocationType", "Low", "High", "Peers", "Above", "Below")
