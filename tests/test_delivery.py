@@ -115,3 +115,14 @@ def test_partitioned_tables_without_rows_and_with_empty_texts(spark, scratch):
 def test_rollup_of_nothing_has_one_row(spark, sf0001):
     rows = prevalence_rollup(ingest(read_observations(spark, sf0001)).limit(0)).collect()
     assert [(r.Level, r.Records, r.MeanValue) for r in rows] == [("all", 0, None)]
+
+
+def test_a_line_is_parsed_once(spark, scratch):
+    schema = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    with open(f"{scratch}/rows.csv", "w") as file:
+        file.write("year,id,name\n2020,1,a\n,2,b\nx,3,c\n2021,4\n")
+    rows, malformed = read_csv_delivery(spark, f"{scratch}/rows.csv", schema)
+    for part, size in ((rows, 2), (malformed, 2)):
+        assert part.count() == size
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_csv") == 1, plan
