@@ -76,17 +76,14 @@ def fact_risk_condition_pairs(
     """Pairs of groups with enough support, each with its group's pair count.
 
     The support of every (state, risk topic, condition topic) group comes
-    from the per-key summaries, with no pair built.  Each condition row takes
-    along the counts of its state and topic by risk topic, so the pairs are
-    filtered where they are made and never shuffled.
+    from the per-key summaries, with no pair built.  Each condition row is
+    taken once for each risk topic that its state and topic have support
+    with, so only pairs that stay are made, and none is looked at again.
     """
     support = kept_groups(moments if moments is not None else pair_moments(obs), min_pairs)
-    by_risk = F.collect_list(F.struct("RiskTopic", "StatePairCount"))  # one entry per risk topic
-    support = support.groupBy("LocationAbbr", "ConditionTopic").agg(by_risk.alias("_support"))
-    supported = condition_rows(obs).join(support, ["LocationAbbr", "ConditionTopic"], "inner")
-    pairs = paired_rows(risk_rows(obs), supported, PAIR_KEY, RISK_COLS, [*CONDITION_COLS, "_support"])
-    count = F.element_at(F.map_from_entries("_support"), F.col("RiskTopic"))
-    return pairs.select(*PAIR_KEY, *RISK_COLS, *CONDITION_COLS, count.alias("StatePairCount")).where(F.col("StatePairCount").isNotNull())
+    supported = condition_rows(obs).join(F.broadcast(support), ["LocationAbbr", "ConditionTopic"], "inner")  # a few rows a state
+    pairs = paired_rows(risk_rows(obs), supported, [*PAIR_KEY, "RiskTopic"], RISK_COLS[1:], [*CONDITION_COLS, "StatePairCount"])
+    return pairs.select(*PAIR_KEY, *RISK_COLS, *CONDITION_COLS, "StatePairCount")
 
 
 def risk_condition_correlation(
