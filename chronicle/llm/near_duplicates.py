@@ -5,9 +5,10 @@ the corpus.  Improved consistent weighted sampling draws shingles so that two te
 the probability of their weighted Jaccard similarity.  Texts that agree in a whole band of draws are
 candidates, and the similarity of their full shingle sets decides.
 
-Equal texts are one from the start.  Within a band's bucket, each text is compared with the bucket's first
-one and with its neighbour, not with all others, and so are the classes that stay apart, as long as this
-links many.  That settles most texts.  Where a bucket still holds several classes, the remaining links are
+Equal texts are one from the start.  Within a band's bucket, each text is compared with the bucket's most
+typical one and with its neighbour, not with all others, and so are the classes that stay apart, as long as
+this links many.  The most typical text is the one with the least rare shingles: edits make rare ones, so among
+the copies of one text it has the fewest edits and is similar to most others.  That settles most texts.  Where a bucket still holds several classes, the remaining links are
 found exactly: two similar texts share one of their rarest shingles, and only such pairs are compared.
 """
 
@@ -163,8 +164,8 @@ def draws(hashes: np.ndarray, log_weights: np.ndarray, first: np.ndarray, count:
         yield near[lowest], t[lowest]
 
 
-def band_keys(block: Block, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The documents that have a shingle, and their keys by band."""
+def band_keys(block: Block, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The documents that have a shingle, their keys by band, and how rare their shingles are on average."""
     owner, hashes, counts = shingles(block)
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     keys = np.zeros((len(first), BANDS), dtype=np.uint64)
@@ -173,7 +174,11 @@ def band_keys(block: Block, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         for number, (drawn, t) in enumerate(draws(hashes, log_weights, first, BANDS * BAND_ROWS)):
             band = number // BAND_ROWS
             keys[:, band] = mix(keys[:, band] * np.uint64(31) + mix(hashes[drawn]) + t.astype(np.int64).view(np.uint64))
-    return owner[first], keys.view(np.int64)
+    rare = rarity[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]
+    return owner[first], keys.view(np.int64), np.bincount(owner, rare, minlength=block.size)[owner[first]] / np.diff(first, append=len(owner))
+
+
+_SIGNED = "doc_id long, text_hash long, whole_hash long, bands array<long>, oddness double"
 
 
 def _sign(rarity: np.ndarray):
@@ -181,11 +186,11 @@ def _sign(rarity: np.ndarray):
         for batch in batches:
             free_memory()
             for block in blocks(batch.column("text")):
-                owner, keys = band_keys(block, rarity)
+                owner, keys, oddness = band_keys(block, rarity)
                 whole = block.hashes(block.offsets[owner], block.offsets[owner + 1]).view(np.int64)
                 rows = batch.take(pa.array(owner + block.first))
                 flat = pa.ListArray.from_arrays(pa.array(np.arange(len(owner) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), pa.array(whole), flat], names=["doc_id", "text_hash", "whole_hash", "bands"])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), pa.array(whole), flat, pa.array(oddness)], names=[c.split()[0] for c in _SIGNED.split(", ")])
 
     return run
 
@@ -236,7 +241,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, least: floa
     """
     streams = pairs.groupBy("b").agg(F.ceil(F.count("*") / STREAM_TEXTS).alias("n"))
     dealt = pairs.join(streams, "b").select("a", "b", F.pmod(F.xxhash64("a"), "n").alias("stream"))
-    wanted = dealt.unionByName(dealt.select(F.col("b").alias("a"), "b", "stream").distinct())
+    wanted = dealt.unionByName(streams.select(F.col("b").alias("a"), "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("stream")))
     return (
         wanted.join(texts, wanted.a == texts.doc_id)
         .select("b", "stream", "a", "text")
@@ -320,9 +325,9 @@ def near_duplicate_classes(documents: DataFrame, least_similarity: float = LEAST
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rarity = shingle_rarity(rows)
     signed = rows.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    signed = signed.mapInArrow(_sign(rarity), "doc_id long, text_hash long, whole_hash long, bands array<long>").checkpoint()
-    distinct = signed.groupBy("text_hash", "whole_hash").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    buckets = distinct.select("node", F.posexplode("bands").alias("band", "key"))
+    signed = signed.mapInArrow(_sign(rarity), _SIGNED).checkpoint()
+    distinct = signed.groupBy("text_hash", "whole_hash").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("oddness").alias("oddness"))
+    buckets = distinct.select("node", "oddness", F.posexplode("bands").alias("band", "key"))
     shared = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = buckets.join(shared, ["band", "key"]).checkpoint()
     texts = rows.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
@@ -330,10 +335,10 @@ def near_duplicate_classes(documents: DataFrame, least_similarity: float = LEAST
     classes = buckets.select("node", F.col("node").alias("component")).distinct()
     spark = documents.sparkSession
     tested = links = nothing = spark.createDataFrame([], "a long, b long")
-    in_bucket = Window.partitionBy("band", "key").orderBy("node")
+    in_bucket = Window.partitionBy("band", "key").orderBy("oddness", "node")
     while True:
-        # One text of each class in a bucket meets the bucket's first one and the one before it.
-        present = buckets.join(classes, "node").groupBy("band", "key", "component").agg(F.min("node").alias("node"))
+        # The most typical text of each class in a bucket meets the bucket's first one and the one before it.
+        present = buckets.join(classes, "node").groupBy("band", "key", "component").agg(F.min(F.struct("oddness", "node")).alias("first")).select("band", "key", "first.*")
         met = present.select(F.col("node").alias("a"), F.array(F.first("node").over(in_bucket), F.lag("node").over(in_bucket)).alias("met"))
         met = met.select("a", F.explode("met").alias("b"))
         pairs = met.where("b IS NOT NULL AND a <> b").distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
@@ -345,7 +350,8 @@ def near_duplicate_classes(documents: DataFrame, least_similarity: float = LEAST
         if links.count() < WORTHWHILE * compared:
             break
         classes, links = _joined_classes(classes, links), nothing
-    pairs = _pairs_left(buckets, classes, texts, rarity, least_similarity).join(tested, ["a", "b"], "left_anti").checkpoint()
+    pairs = _pairs_left(buckets, classes, texts, rarity, least_similarity)
+    pairs = pairs.join(tested.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti").checkpoint()
     links = links.unionByName(_similar(pairs, texts, rarity, least_similarity)).checkpoint()
     if not links.isEmpty():
         classes = _joined_classes(classes, links)

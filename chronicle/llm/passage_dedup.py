@@ -197,11 +197,18 @@ def _identified(documents: DataFrame, *columns: Column) -> DataFrame:
     )
 
 
-def earlier_passages(documents: DataFrame) -> DataFrame:
-    """What to cut from each text: id, tag and cuts, an array of (start, cut_end) in bytes that may overlap."""
-    ensure_checkpoint_dir(documents.sparkSession)
-    texts = _identified(documents)
-    runs = texts.mapInArrow(_runs, _RUNS).repartition("anchor")
+def _with_cuts(texts: DataFrame) -> DataFrame:
+    """The rows of ``_identified`` with their cuts.
+
+    The search takes whole rows as well, though it needs only their texts, so that both joins share one shuffle.
+    """
+    return texts.join(earlier_passages(texts), ["id", "tag"], "left")
+
+
+def earlier_passages(texts: DataFrame) -> DataFrame:
+    """What to cut from each text of ``_identified``: id, tag and cuts, an array of (start, cut_end) in bytes that may overlap."""
+    ensure_checkpoint_dir(texts.sparkSession)
+    runs = texts.select("id", "tag", "text").mapInArrow(_runs, _RUNS).repartition("anchor")
     copies, same_anchor = Window.partitionBy("anchor", "content").orderBy("id", "tag", "place"), Window.partitionBy("anchor")
     runs = runs.withColumn("copy", F.rank().over(copies)).withColumn("contested", F.min("content").over(same_anchor) != F.max("content").over(same_anchor))
     runs = runs.withColumn("parts", F.ceil(F.count("*").over(same_anchor) / ANCHOR_RUNS))
@@ -215,7 +222,7 @@ def earlier_passages(documents: DataFrame) -> DataFrame:
     wanted = runs.where("cut_end IS NULL AND copy = 1 AND contested")
     run = F.struct("anchor", F.pmod("content", "parts").alias("part"), (F.col("parts") > 1).alias("is_split"), "place")
     wanted = wanted.groupBy("id", "tag").agg(F.collect_set(run).alias("runs"))  # no more than a text has
-    passages = texts.join(wanted, ["id", "tag"]).select("id", "tag", "text", "runs").mapInArrow(_passages, _PASSAGES)
+    passages = texts.join(wanted, ["id", "tag"]).mapInArrow(_passages, _PASSAGES)
     shared = passages.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(_shared_strings, _CUTS)
     # Strings left over from split anchors are settled by hash; every other row is a cut already.
     key = F.coalesce("string", F.xxhash64("id", "tag", "start"))
@@ -263,16 +270,19 @@ def _whole_characters(data: bytes, cut: tuple[int, int]) -> tuple[int, int]:
 def _shorten(columns: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = batch.column("row")
-            fields = {c: row.field(i) for i, c in enumerate(columns)}
-            texts = fields["text"].to_pylist()
+            rest = batch.column("rest")
+            others = iter(rest.flatten())
+            had_text = next(others).to_pylist()
+            texts = batch.column("text").to_pylist()
             for i, cuts in enumerate(batch.column("cuts").to_pylist()):
-                if cuts and texts[i]:
+                if not had_text[i]:
+                    texts[i] = None
+                elif cuts:
                     data = texts[i].encode()
                     texts[i] = _keep(data, [_whole_characters(data, cut) for cut in _merged(cuts)]).decode()
             free_memory()
-            fields["text"] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(list(fields.values()), names=columns)
+            shortened = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([shortened if c == "text" else next(others) for c in columns], names=columns)
 
     return run
 
@@ -286,14 +296,13 @@ def repeated_byte_digests(documents: DataFrame) -> DataFrame:
     other texts of that id count as documents of their own.  An empty table gives no rows; other columns are
     ignored.
     """
-    # The same columns as in the search for passages, so that both share one shuffle of the texts.
-    found = _identified(documents).join(earlier_passages(documents), ["id", "tag"], "left")
+    found = _with_cuts(_identified(documents))
     found = found.select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "text", "cuts")
     return found.mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def without_earlier_passages(documents: DataFrame) -> DataFrame:
     """The same rows and columns with repeated passages cut from ``text``; characters cut in part stay whole."""
-    rows = _identified(documents, F.struct(*documents.columns).alias("row")).drop("text")
-    found = rows.join(earlier_passages(documents), ["id", "tag"], "left").select("row", "cuts")
+    rest = F.struct(F.col("text").isNotNull(), *(c for c in documents.columns if c != "text")).alias("rest")
+    found = _with_cuts(_identified(documents, rest)).select("text", "rest", "cuts")
     return found.mapInArrow(_shorten(documents.columns), documents.schema)
